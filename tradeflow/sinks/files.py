@@ -90,11 +90,3 @@ def write_csv_report(lines: DataFrame, path: str, single_file: bool = False) ->
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report's lines back, split at CR LF."""
     return spark.read.option("lineSep", "\r\n").text(path).select(F.col("value").alias("line"))
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into ``path/batch_id=<id>``, replacing that folder.
-
-    A retried batch rewrites its own folder instead of adding rows.
-    """
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
