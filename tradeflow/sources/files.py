@@ -30,10 +30,11 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _whole_files(reader) -> DataFrame:
+def _whole_files(reader: DataFrame) -> DataFrame:
+    """Whole-file rows with the file's path (decoded from its URI form) and modification time."""
     return reader.select(
         F.col("value"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),
     )
 
@@ -44,7 +45,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole so that its lines keep their numbers; a single
     file must fit in one row (below 2 GB), which trade deliveries do.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     return lines_of_files(_whole_files(files))
 
 
@@ -54,7 +55,7 @@ def read_text_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     The stream's checkpoint remembers which files were read, so each run of
     an ``availableNow`` trigger reads only files that are new since the last.
     """
-    files = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    files = spark.readStream.option("recursiveFileLookup", True).text(folder, wholetext=True)
     return lines_of_files(_whole_files(files))
 
 

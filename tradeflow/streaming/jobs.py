@@ -206,3 +206,45 @@ def run(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+_FILE_RECORD = ("file_name", "line_number", "timestamp", *RECORD_COLUMNS)
+_FILE_REJECT = ("file_name", "line_number", "timestamp", "value", "reason")
+REJECT_OUTCOME = "reject"
+
+
+def classified_lines(lines: DataFrame, corrected: bool = False) -> DataFrame:
+    """Classify numbered text-file lines once: records for valid lines, a reason for the rest."""
+    classified = parse.classify(parse.feed_from_lines(lines), corrected)
+    outcome = F.when(F.col("reason").isNull(), F.lit(RECORD_OUTCOME)).otherwise(F.lit(REJECT_OUTCOME))
+    return classified.select(*_FILE_REJECT, *RECORD_COLUMNS, outcome.alias("outcome"))
+
+
+def start_file_ingest(
+    lines: DataFrame, out: str, checkpoint: str, corrected: bool = False, trigger: dict | None = None
+) -> StreamingQuery:
+    """Parse text-file lines arriving as a stream into the file ingest table at ``out``.
+
+    The source's checkpoint remembers which files were read, so each run
+    reads only new files; the file sink appends records (``outcome=record``)
+    and rejects (``outcome=reject``) exactly once.
+    """
+    writer = (
+        classified_lines(lines, corrected)
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out)
+        .outputMode("append")
+    )
+    return _trigger(writer, trigger).start()
+
+
+def read_file_records(spark: SparkSession, ingest: str) -> DataFrame:
+    """The records of a file ingest table, keyed by file name and line number."""
+    return spark.read.parquet(ingest).where(F.col("outcome") == RECORD_OUTCOME).select(*_FILE_RECORD)
+
+
+def read_file_rejects(spark: SparkSession, ingest: str) -> DataFrame:
+    """The rejected lines of a file ingest table with their reason."""
+    return spark.read.parquet(ingest).where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)
