@@ -23,10 +23,14 @@ def _fragment(kind: str, name: str, source: str) -> str:
     return body.replace("__NAME__", name).replace("__SOURCE__", source).strip()
 
 
+def expand(text: str) -> str:
+    """Expand the parsing fragments a reference query includes."""
+    return _INCLUDE.sub(lambda m: _fragment(m.group(1), m.group(2), m.group(3)), text)
+
+
 def reference_sql(job: str) -> str:
     """The reference SQL of ``job`` with its fragments expanded."""
-    text = (SQL_DIR / f"{job}.sql").read_text()
-    return _INCLUDE.sub(lambda m: _fragment(m.group(1), m.group(2), m.group(3)), text)
+    return expand((SQL_DIR / f"{job}.sql").read_text())
 
 
 def reference_jobs() -> list[str]:
