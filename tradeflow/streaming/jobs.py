@@ -162,6 +162,23 @@ def counts_view(spark: SparkSession, updates: str) -> DataFrame:
     )
 
 
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: list[str], values: list[str]) -> None:
+    """Merge one batch of an update log into version ``batch_id`` of a keyed table.
+
+    The batch is reduced to its latest message per key and merged with the
+    newest finished version before ``batch_id``: a key's row is replaced only
+    by a message with a greater offset, so older or repeated messages change
+    nothing, and a retried batch rewrites the same version from the same input.
+    """
+    spark = batch.sparkSession
+    merged = latest_by_offset(batch, keys, values, keep_position=True)
+    previous = tables.finished_versions(spark, table, before=batch_id)
+    if previous:
+        stored = spark.read.parquet(f"{table.rstrip('/')}/version={previous[-1]}")
+        merged = latest_by_offset(stored.unionByName(merged), keys, values, keep_position=True)
+    tables.write_version(merged, table, batch_id)
+
+
 def start_upsert(
     updates: DataFrame,
     table: str,
@@ -170,23 +187,10 @@ def start_upsert(
     values: list[str],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge an update log into a keyed table, batch by batch.
-
-    Each batch is reduced to its latest message per key, then merged with the
-    table's previous version: a key's row is replaced only by a message with
-    a greater offset, so retried or reordered batches change nothing.  The
-    merged table is written as version ``<batch_id>``; a retry rewrites that
-    version from the same previous one.
-    """
+    """Merge an update log into a keyed table batch by batch (see :func:`upsert_batch`)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = latest_by_offset(batch, keys, values, keep_position=True)
-        previous = tables.finished_versions(spark, table, before=batch_id)
-        if previous:
-            stored = spark.read.parquet(f"{table.rstrip('/')}/version={previous[-1]}")
-            incoming = latest_by_offset(stored.unionByName(incoming), keys, values, keep_position=True)
-        tables.write_version(incoming, table, batch_id)
+        upsert_batch(batch, batch_id, table, keys, values)
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(merge), trigger).start()
