@@ -11,6 +11,8 @@ from tradeflow.functions.text import trimmed
 #: where ``mm`` means minutes: a four-digit year other than 0000, minutes 00-59
 #: and a day of January 01-31.
 LEGACY_EXPIRY = r"^(?!0000)[0-9]{4}[0-5][0-9](0[1-9]|[12][0-9]|3[01])$"
+#: English weekday abbreviations, Sunday first, as ``dayofweek`` numbers them (1 = Sunday).
+WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 #: Eight digits, to be read as a calendar date ``yyyyMMdd``.
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
@@ -20,6 +22,12 @@ def legacy_expiry_valid(col: Column | str) -> Column:
     return F.coalesce(trimmed(col).rlike(LEGACY_EXPIRY), F.lit(False))
 
 
+def legacy_expiry_field_valid(col: Column | str) -> Column:
+    """As :func:`legacy_expiry_valid` for an eight-character field: a valid value fills it, so no trim is needed."""
+    field = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(field.rlike(LEGACY_EXPIRY), F.lit(False))
+
+
 def legacy_expiry_text(col: Column | str) -> Column:
     """Render the expiry as the original parser does; null when unreadable.
 
@@ -30,9 +38,12 @@ def legacy_expiry_text(col: Column | str) -> Column:
     text = trimmed(col)
     year = F.substring(text, 1, 4).cast("int")
     minutes = F.substring(text, 5, 2)
-    day = F.substring(text, 7, 2).cast("int")
+    day = F.substring(text, 7, 2)
+    weekday = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(F.make_date(year, F.lit(1), day.cast("int"))))
     rendered = F.concat(
-        F.date_format(F.make_date(year, F.lit(1), day), "EEE MMM dd"),
+        weekday,
+        F.lit(" Jan "),
+        day,
         F.lit(" 00:"),
         minutes,
         F.lit(":00 UTC "),

@@ -12,9 +12,15 @@ def client_product_key(client_number: Column, product_group_code: Column) -> Col
 
 
 def json_string(text: Column) -> Column:
-    """``text`` as a JSON string literal, quoted and escaped."""
+    """``text`` as a JSON string literal, quoted and escaped.
+
+    Text without quotes, backslashes or control characters is only quoted;
+    the JSON writer handles the rest.
+    """
     as_array = F.to_json(F.array(text))
-    return F.substring(as_array, F.lit(2), F.length(as_array) - 2)
+    escaped = F.substring(as_array, F.lit(2), F.length(as_array) - 2)
+    plain = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(plain)
 
 
 def client_key(client_information: Column) -> Column:

@@ -16,6 +16,10 @@ INT32_MAX = 2**31 - 1
 LENIENT_INTEGER_PREFIX = r"^-?[0-9][0-9,]*"
 #: A strict integer: an optional minus followed by digits only.
 STRICT_INTEGER = r"^-?[0-9]+$"
+#: The same two rules applied to an untrimmed field: leading characters up to
+#: U+0020 are skipped, and for strict integers trailing ones too.
+_LENIENT_FIELD = r"^[\x00-\x20]*(-?[0-9][0-9,]*)"
+_STRICT_FIELD = r"^[\x00-\x20]*-?[0-9]+[\x00-\x20]*$"
 
 
 def trimmed(col: Column | str) -> Column:
@@ -28,6 +32,12 @@ def wrap_int32(value: Column) -> Column:
     return (F.pmod(value + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
 
 
+def lenient_int_ok(col: Column | str) -> Column:
+    """True when :func:`lenient_int` can read the field (a cheap test, for filters)."""
+    field = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(field.rlike(r"^[\x00-\x20]*-?[0-9]"), F.lit(False))
+
+
 def lenient_int(col: Column | str) -> Column:
     """Read a field the way the original parser reads integers.
 
@@ -35,16 +45,22 @@ def lenient_int(col: Column | str) -> Column:
     digits or commas is taken, commas dropped, and the number wrapped to signed
     32 bits: ``12AB`` gives 12, ``0042`` gives 42, ``3000000000`` gives
     -1294967296.  A field without such a prefix (blank, ``ABCD``) gives null.
+    The field must hold at most 18 digits, as fixed-width fields do.
     """
-    prefix = F.regexp_extract(trimmed(col), LENIENT_INTEGER_PREFIX, 0)
-    digits = F.regexp_replace(prefix, ",", "")
-    return F.when(prefix != "", wrap_int32(digits.try_cast("bigint")))
+    field = F.col(col) if isinstance(col, str) else col
+    digits = F.replace(F.regexp_extract(field, _LENIENT_FIELD, 1), F.lit(","), F.lit(""))
+    return wrap_int32(digits.try_cast("bigint"))
+
+
+def strict_int_ok(col: Column | str) -> Column:
+    """True when a field is an optional minus and digits only, after trimming."""
+    field = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(field.rlike(_STRICT_FIELD), F.lit(False))
 
 
 def strict_long(col: Column | str) -> Column:
     """Read a trimmed field that is an optional minus and digits only, as bigint; else null."""
-    text = trimmed(col)
-    return F.when(text.rlike(STRICT_INTEGER), text.try_cast("bigint"))
+    return F.when(strict_int_ok(col), trimmed(col).try_cast("bigint"))
 
 
 def strict_int(col: Column | str) -> Column:

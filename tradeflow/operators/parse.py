@@ -18,9 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.dates import calendar_expiry, legacy_expiry_text
+from tradeflow.functions.dates import calendar_expiry, legacy_expiry_field_valid, legacy_expiry_text
 from tradeflow.functions.keys import client_key, client_product_key
-from tradeflow.functions.text import lenient_int, strict_int, strict_long, trimmed, utf8_text, wrap_int32
+from tradeflow.functions.text import (
+    lenient_int,
+    lenient_int_ok,
+    strict_int,
+    strict_int_ok,
+    strict_long,
+    trimmed,
+    utf8_text,
+    wrap_int32,
+)
 from tradeflow.layout import FIELD_SPANS, FIELDS, INVALID_LINE_MESSAGE, LINE_LENGTH, RECORD_COLUMNS
 
 TOPIC_POSITION = ("partition", "offset")
@@ -119,7 +128,24 @@ def typed_fields(feed: DataFrame, keep: tuple[str, ...] = TOPIC_POSITION) -> Dat
     return feed.where(F.length("value") == LINE_LENGTH).select(*keep, *[typed[n].alias(n) for n in names])
 
 
-def reject_reason(typed: dict[str, Column], value: Column | str = "value") -> Column:
+def readable_checks(value: Column | str = "value", corrected: bool = False) -> dict[str, Column]:
+    """Whether each integer field and the expiry of a 176-character line can be read.
+
+    These are cheap pattern tests on the untrimmed fields, equivalent to the
+    typed value being non-null; filters use them so that validating a line
+    does not compute its values.
+    """
+    if corrected:
+        checks = {name: strict_int(field(name, value)).isNotNull() for name in _INTEGER_FIELDS[:3]}
+        checks.update({name: strict_int_ok(field(name, value)) for name in _INTEGER_FIELDS[3:]})
+        checks["expiry"] = calendar_expiry(field("expiration_date", value)).isNotNull()
+    else:
+        checks = {name: lenient_int_ok(field(name, value)) for name in _INTEGER_FIELDS}
+        checks["expiry"] = legacy_expiry_field_valid(field("expiration_date", value))
+    return checks
+
+
+def reject_reason(value: Column | str = "value", corrected: bool = False) -> Column:
     """The first reason a line fails, or null for a valid line.
 
     ``missing`` (null), ``length`` (not exactly 176 characters, no trimming
@@ -127,20 +153,21 @@ def reject_reason(typed: dict[str, Column], value: Column | str = "value") -> Co
     or ``date`` (an unreadable expiry).
     """
     line = F.col(value) if isinstance(value, str) else value
-    bad_number = F.lit(False)
+    checks = readable_checks(line, corrected)
+    numbers_ok = F.lit(True)
     for name in _INTEGER_FIELDS:
-        bad_number = bad_number | typed[name].isNull()
+        numbers_ok = numbers_ok & checks[name]
     return (
         F.when(line.isNull(), F.lit("missing"))
         .when(F.length(line) != LINE_LENGTH, F.lit("length"))
-        .when(bad_number, F.lit("number"))
-        .when(typed["expiry"].isNull(), F.lit("date"))
+        .when(~numbers_ok, F.lit("number"))
+        .when(~checks["expiry"], F.lit("date"))
     )
 
 
 def with_reason(feed: DataFrame, corrected: bool = False, name: str = "reason") -> DataFrame:
     """Add the reject reason of each line (null when valid)."""
-    return feed.withColumn(name, reject_reason(typed_field_columns(corrected=corrected)))
+    return feed.withColumn(name, reject_reason(corrected=corrected))
 
 
 def record_columns(typed: dict[str, Column], corrected: bool = False) -> list[Column]:
@@ -178,7 +205,7 @@ def _staged(feed: DataFrame, corrected: bool, keep: tuple[str, ...]) -> tuple[Da
     staged = feed.select(
         *keep,
         "value",
-        reject_reason(typed).alias("reason"),
+        reject_reason(corrected=corrected).alias("reason"),
         *[c.alias(f"_t_{n}") for n, c in typed.items()],
     )
     return staged, {n: F.col(f"_t_{n}") for n in typed}
@@ -231,8 +258,7 @@ def require_valid(feed: DataFrame, corrected: bool = False) -> DataFrame:
     remove it: a later step that reads only some columns still validates
     every line, integers and expiry included.
     """
-    reason = reject_reason(typed_field_columns(corrected=corrected))
-    guard = F.assert_true(reason.isNull(), F.lit(INVALID_LINE_MESSAGE))
+    guard = F.assert_true(reject_reason(corrected=corrected).isNull(), F.lit(INVALID_LINE_MESSAGE))
     return feed.where(guard.isNull())
 
 

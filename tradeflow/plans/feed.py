@@ -9,7 +9,7 @@ from tradeflow.functions.dates import calendar_expiry, utc_date
 from tradeflow.layout import LINE_LENGTH
 from tradeflow.operators import aggregates, changelog, lateness, parse, reports
 from tradeflow.operators.parse import field
-from tradeflow.session import read_table, run_dir
+from tradeflow.session import read_table, run_dir, spread_small_scan
 from tradeflow.sinks import files as sinks
 
 #: Grace period of the daily counts that accept late messages, in seconds (6 hours).
@@ -20,7 +20,7 @@ _RECORD = ("partition", "offset", "timestamp", "externalNumber", "transactionAmo
 
 def topic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade topic as a feed: value (UTF-8 text), timestamp, partition, offset."""
-    return parse.feed_from_messages(read_table(spark, data_dir, "feed_messages"))
+    return parse.feed_from_messages(spread_small_scan(read_table(spark, data_dir, "feed_messages")))
 
 
 def records(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
@@ -56,8 +56,8 @@ def typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its first reject reason in default and in corrected mode."""
     feed = topic_feed(spark, data_dir)
-    default = parse.reject_reason(parse.typed_field_columns())
-    corrected = parse.reject_reason(parse.typed_field_columns(corrected=True))
+    default = parse.reject_reason()
+    corrected = parse.reject_reason(corrected=True)
     return feed.select("partition", "offset", default.alias("reason"), corrected.alias("reason_corrected"))
 
 
@@ -230,8 +230,7 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"),
     )
-    reason = parse.reject_reason(parse.typed_field_columns())
-    return repeated.withColumn("valid", reason.isNull())
+    return repeated.withColumn("valid", parse.reject_reason().isNull())
 
 
 def _feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, parse
-from tradeflow.session import read_table, run_dir
+from tradeflow.session import read_table, run_dir, spread_small_scan
 
 _FILE_RECORD = (
     "file_name",
@@ -21,7 +21,7 @@ _FILE_RECORD = (
 
 def line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-file lines as a feed: value, timestamp (the file's modification time), file_name, line_number."""
-    return parse.feed_from_lines(read_table(spark, data_dir, "feed_lines"))
+    return parse.feed_from_lines(spread_small_scan(read_table(spark, data_dir, "feed_lines")))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
