@@ -14,11 +14,21 @@ from tradeflow.operators.parse import with_client_product_key
 from tradeflow.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
 
 
-def totals_changelog(records: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """After each record, the cumulative total of its client and product group key."""
+def keyed_amounts(records: DataFrame) -> DataFrame:
+    """The columns the totals replay needs: position, client and product group key, amount."""
     keyed = with_client_product_key(
         records.select("partition", "offset", "clientInformation", "productInformation", "transactionAmount")
     )
+    return keyed.select("partition", "offset", "key", "transactionAmount")
+
+
+def totals_changelog(records: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """After each record, the cumulative total of its client and product group key."""
+    return keyed_totals_changelog(keyed_amounts(records), block_rows=block_rows)
+
+
+def keyed_totals_changelog(keyed: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """As :func:`totals_changelog`, over the columns of :func:`keyed_amounts`."""
     running = running_aggregate(keyed, ["key"], "transactionAmount", "sum", "total", block_rows=block_rows)
     return running.select("partition", "offset", "key", "total")
 

@@ -27,15 +27,24 @@ def with_stream_time(records: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS
     )
 
 
+def day_keyed(records: DataFrame) -> DataFrame:
+    """The columns the late-record rule needs: position, time, client key and UTC day window."""
+    slim = records.select("partition", "offset", "timestamp", "clientInformation")
+    return with_day_window(with_client_key(slim)).drop("clientInformation")
+
+
 def flag_late(records: DataFrame, grace_seconds: int = 0, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add client_key, the UTC day window, ``stream_time`` and ``late``.
+    """Records' position, client_key, UTC day window, ``stream_time`` and ``late``.
 
     ``late`` is true when stream time before the message is at or after its
     window end plus ``grace_seconds``.
     """
-    slim = records.select("partition", "offset", "timestamp", "clientInformation")
-    windowed = with_day_window(with_client_key(slim)).drop("clientInformation")
-    timed = with_stream_time(windowed, block_rows=block_rows)
+    return flag_late_keyed(day_keyed(records), grace_seconds, block_rows=block_rows)
+
+
+def flag_late_keyed(keyed: DataFrame, grace_seconds: int = 0, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """As :func:`flag_late`, over the columns of :func:`day_keyed`."""
+    timed = with_stream_time(keyed, block_rows=block_rows)
     deadline = F.unix_micros("window_end") + F.lit(grace_seconds * 1_000_000)
     late = F.coalesce(F.unix_micros("stream_time") >= deadline, F.lit(False))
     return timed.withColumn("late", late)

@@ -3,10 +3,12 @@
 A plain ``Window.partitionBy(group).orderBy(offset)`` puts a whole group — a
 topic partition, or one busy client's day — into a single task.  Here the
 message order ``(partition, offset)`` is cut into blocks of ``block_rows``
-offsets.  Each (group, block) is aggregated on its own, the block totals are
-carried forward per group over the much smaller table of blocks, and the
-carry is joined back and combined with the running value inside the block.
-No task ever sorts more than one block of one group, however hot the group.
+offsets.  Rows are shuffled once, by (group, block), and each block computes
+its running value.  The block totals are read off those same windowed rows
+(which are already partitioned by block, so no second shuffle of the rows),
+carried forward per group over the much smaller table of blocks, and joined
+back.  No task sorts more than one block of one group, however hot the group,
+and the input is read once.
 """
 
 from __future__ import annotations
@@ -19,19 +21,26 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 _BLOCK = "_block"
-_WITHIN = "_within"
+_UPTO = "_upto"
+_BEFORE = "_before"
 _CARRY = "_carry"
-_BLOCK_VALUE = "_block_value"
+_BLOCK_TOTAL = "_block_total"
 
 
 def _unique(columns: list[str]) -> list[str]:
     return list(dict.fromkeys(columns))
 
 
-def _block_aggregate(how: str, value: Column) -> Column:
+def _window_aggregate(how: str, value: Column) -> Column:
     return {"sum": F.sum, "max": F.max, "count": F.count}[how](value)
 
 
+def _block_total(how: str, offset: str) -> Column:
+    if how == "sum":
+        return F.max_by(F.col(_UPTO), F.col(offset))
+    return F.max(F.col(_UPTO))
+
+
 def _carry_aggregate(how: str, value: Column) -> Column:
     return {"sum": F.sum, "max": F.max, "count": F.sum}[how](value)
 
@@ -59,25 +68,32 @@ def running_aggregate(
     Rows are ordered by ``position`` (partition, then offset).  With
     ``inclusive`` the row itself counts, otherwise only rows before it; a
     ``max`` over no rows is null, a ``sum`` or ``count`` over no rows is 0.
-    Group columns must not be null.
+    Rows whose group or position columns are null are left out.
     """
     partition, offset = position
     value_col = F.col(value) if isinstance(value, str) else value
-    blocked = df.withColumn(_BLOCK, F.floor(F.col(offset) / F.lit(block_rows)))
     block_key = _unique([*group, partition, _BLOCK])
-
-    blocks = blocked.groupBy(*block_key).agg(_block_aggregate(how, value_col).alias(_BLOCK_VALUE))
-    earlier_blocks = (
-        Window.partitionBy(*group).orderBy(partition, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    present = F.lit(True)
+    for name in _unique([*group, partition, offset]):
+        present = present & F.col(name).isNotNull()
+    blocked = df.where(present).withColumn(_BLOCK, F.floor(F.col(offset) / F.lit(block_rows)))
+
+    in_block = Window.partitionBy(*block_key).orderBy(offset)
+    within = blocked.withColumn(
+        _UPTO, _window_aggregate(how, value_col).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     )
-    carry = blocks.select(*block_key, _carry_aggregate(how, F.col(_BLOCK_VALUE)).over(earlier_blocks).alias(_CARRY))
+    if not inclusive:
+        within = within.withColumn(
+            _BEFORE, _window_aggregate(how, value_col).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+        )
 
-    end = Window.currentRow if inclusive else -1
-    in_block = Window.partitionBy(*block_key).orderBy(offset).rowsBetween(Window.unboundedPreceding, end)
-    within = blocked.withColumn(_WITHIN, _block_aggregate(how, value_col).over(in_block))
+    blocks = within.groupBy(*block_key).agg(_block_total(how, offset).alias(_BLOCK_TOTAL))
+    earlier_blocks = Window.partitionBy(*group).orderBy(partition, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*block_key, _carry_aggregate(how, F.col(_BLOCK_TOTAL)).over(earlier_blocks).alias(_CARRY))
 
+    running = F.col(_UPTO) if inclusive else F.col(_BEFORE)
     return (
         within.join(carry, on=block_key, how="left")
-        .withColumn(out, _combine(how, F.col(_CARRY), F.col(_WITHIN)))
-        .drop(_BLOCK, _WITHIN, _CARRY)
+        .withColumn(out, _combine(how, F.col(_CARRY), running))
+        .drop(_BLOCK, _UPTO, _BEFORE, _CARRY)
     )

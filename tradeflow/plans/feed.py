@@ -9,7 +9,7 @@ from tradeflow.functions.dates import calendar_expiry, utc_date
 from tradeflow.layout import LINE_LENGTH
 from tradeflow.operators import aggregates, changelog, lateness, parse, reports
 from tradeflow.operators.parse import field
-from tradeflow.session import read_table, run_dir, spread_small_scan
+from tradeflow.session import read_table, run_dir, spread_small_scan, stage
 from tradeflow.sinks import files as sinks
 
 #: Grace period of the daily counts that accept late messages, in seconds (6 hours).
@@ -174,37 +174,55 @@ def client_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.client_daily_counts(records(spark, data_dir))
 
 
+def late_flags(spark: SparkSession, data_dir: str, name: str, grace_seconds: int = 0) -> DataFrame:
+    """Valid messages with their day window, stream time and late flag.
+
+    The parsed columns the rule needs are written once (see ``stage``), so
+    the two branches of the running maximum do not parse the feed twice.
+    """
+    keyed = stage(lateness.day_keyed(records(spark, data_dir)), name)
+    return lateness.flag_late_keyed(keyed, grace_seconds)
+
+
 def drop_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its day window and whether its day had closed when it arrived."""
-    flagged = lateness.flag_late(records(spark, data_dir))
+    flagged = late_flags(spark, data_dir, "drop_late_records")
     return flagged.select("partition", "offset", "timestamp", "client_key", "window_start", "window_end", "late")
 
 
 def client_daily_counts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per client as the windowed stream keeps them: late messages left out."""
-    return lateness.on_time_daily_counts(lateness.flag_late(records(spark, data_dir)))
+    return lateness.on_time_daily_counts(late_flags(spark, data_dir, "client_daily_counts_on_time"))
 
 
 def client_daily_counts_with_grace(
     spark: SparkSession, data_dir: str, grace_seconds: int = DEFAULT_GRACE_SECONDS
 ) -> DataFrame:
     """Daily counts per client that accept messages up to ``grace_seconds`` after their day closed."""
-    return lateness.on_time_daily_counts(lateness.flag_late(records(spark, data_dir), grace_seconds))
+    flagged = late_flags(spark, data_dir, "client_daily_counts_with_grace", grace_seconds)
+    return lateness.on_time_daily_counts(flagged)
 
 
 def late_messages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: valid messages counted and dropped as late, and the worst lateness."""
-    return lateness.late_per_day(lateness.flag_late(records(spark, data_dir)))
+    return lateness.late_per_day(late_flags(spark, data_dir, "late_messages_per_day"))
 
 
 def totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each valid message, the new cumulative total of its key."""
-    return changelog.totals_changelog(records(spark, data_dir))
+    keyed = stage(changelog.keyed_amounts(records(spark, data_dir)), "totals_changelog")
+    return changelog.keyed_totals_changelog(keyed)
 
 
 def counts_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each counted message, the new count of its client and day."""
-    return changelog.counts_changelog(lateness.flag_late(records(spark, data_dir)))
+    """After each counted message, the new count of its client and day.
+
+    Two running aggregates follow each other (stream time, then the count
+    per client and day); the late flags are written once in between.
+    """
+    flagged = late_flags(spark, data_dir, "counts_changelog")
+    on_time = stage(flagged.where(~F.col("late")), "counts_changelog_flags")
+    return changelog.counts_changelog(on_time)
 
 
 def reject_summary_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

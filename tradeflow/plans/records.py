@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, changelog, lateness, reports
-from tradeflow.session import read_table, run_dir
+from tradeflow.session import read_table, run_dir, stage
 from tradeflow.sinks import files as sinks
 
 
@@ -31,8 +31,13 @@ def totals_changelog_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_changelog_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each published record that was not late, the new count of its client and day."""
-    return changelog.counts_changelog(lateness.flag_late(published_records(spark, data_dir)))
+    """After each published record that was not late, the new count of its client and day.
+
+    The late flags are written once before the running count, so the two
+    running aggregates do not recompute each other.
+    """
+    flagged = lateness.flag_late(published_records(spark, data_dir))
+    return changelog.counts_changelog(stage(flagged.where(~F.col("late")), "counts_changelog_records"))
 
 
 def totals_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,19 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once under the shared folder and read it back.
+
+    A running aggregate reads its input in two branches (the rows, and the
+    block totals), and column pruning makes the branches differ, so Spark
+    would compute a costly input — such as parsed trade lines — once per
+    branch.  Reading a written copy parses each line once; the copy also
+    cuts the lineage, so a lost executor's work is redone from it rather than
+    from the raw feed.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/stage"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
