@@ -148,3 +148,30 @@ def test_incremental_file_ingest_reads_each_file_once(spark, tmp_path):
     assert got == [("one.txt", 2), ("one.txt", 4), ("two.txt", 1)]
     rejects = sorted((os.path.basename(r.file_name), r.line_number, r.reason) for r in jobs.read_file_rejects(spark, ingest).collect())
     assert rejects == [("one.txt", 1, "length"), ("one.txt", 3, "length")]
+
+
+def test_views_read_finished_batches_and_refresh_incrementally(spark, tmp_path):
+    updates, views = str(tmp_path / "updates"), str(tmp_path / "views")
+    # Made-up update batches for the test.
+    tables.write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "key string, total double"), updates, 0)
+    tables.write_batch(spark.createDataFrame([("a", 5.0)], "key string, total double"), updates, 1)
+    first = sorted(tuple(r) for r in tables.refresh_view(spark, updates, views, ["key"], ["total"]).collect())
+    assert first == [("a", 5.0), ("b", 2.0)]
+    tables.write_batch(spark.createDataFrame([("b", -3.0), ("c", 0.0)], "key string, total double"), updates, 2)
+    second = sorted(tuple(r) for r in tables.refresh_view(spark, updates, views, ["key"], ["total"]).collect())
+    assert second == [("a", 5.0), ("b", -3.0), ("c", 0.0)]
+    assert tables.finished_versions(spark, views) == [1, 2]
+    assert sorted(tuple(r) for r in jobs.totals_view(spark, updates).collect()) == second
+    os.remove(os.path.join(updates, "batch_id=2", "_SUCCESS"))
+    assert sorted(tuple(r) for r in jobs.totals_view(spark, updates).collect()) == first
+
+
+def test_ingest_writes_avro_records(spark, messages, tmp_path):
+    from tradeflow.sinks.files import AVRO_FORMAT
+
+    landing, ingest, ckpt = str(tmp_path / "topic"), str(tmp_path / "ingest"), str(tmp_path / "ckpt")
+    deliver(messages, landing, 0, 10**9)
+    jobs.run(jobs.start_ingest(read_topic_stream(spark, landing), ingest, ckpt, fmt=AVRO_FORMAT))
+    columns = ["partition", "offset", "timestamp", "externalNumber", "transactionAmount", "clientInformation", "productInformation"]
+    got = jobs.read_records(spark, ingest, fmt=AVRO_FORMAT).select(*columns)
+    assert sorted(got.collect()) == sorted(parsed_batch(messages).select(*columns).collect())

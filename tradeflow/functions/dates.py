@@ -13,8 +13,9 @@ from tradeflow.functions.text import trimmed
 LEGACY_EXPIRY = r"^(?!0000)[0-9]{4}[0-5][0-9](0[1-9]|[12][0-9]|3[01])$"
 #: English weekday abbreviations, Sunday first, as ``dayofweek`` numbers them (1 = Sunday).
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
-#: Eight digits, to be read as a calendar date ``yyyyMMdd``.
-EIGHT_DIGITS = r"^[0-9]{8}$"
+#: Eight digits, to be read as a calendar date ``yyyyMMdd``; year 0000 is
+#: refused, as the original parser refuses it.
+EIGHT_DIGITS = r"^(?!0000)[0-9]{8}$"
 
 
 def legacy_expiry_valid(col: Column | str) -> Column:

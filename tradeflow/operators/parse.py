@@ -38,6 +38,12 @@ FILE_POSITION = ("file_name", "line_number")
 _INTEGER_FIELDS = ("client_number", "account_number", "subaccount_number", "quantity_long", "quantity_short")
 
 
+def field_text(line: str, name: str) -> str:
+    """The untrimmed text of one layout field of a Python string line."""
+    start, width = FIELD_SPANS[name]
+    return line[start - 1 : start - 1 + width]
+
+
 def field(name: str, value: Column | str = "value") -> Column:
     """The untrimmed text of one layout field of a line."""
     start, width = FIELD_SPANS[name]

@@ -57,17 +57,24 @@ def classified_messages(messages: DataFrame, corrected: bool = False) -> DataFra
 
 
 def start_ingest(
-    messages: DataFrame, out: str, checkpoint: str, corrected: bool = False, trigger: dict | None = None
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    corrected: bool = False,
+    trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Parse a message stream once into the ingest table at ``out``.
 
     Valid lines go to the record partition, keyed by external number;
     invalid lines go to the dead-letter partition with their first reason,
     so a bad line never stops the stream.  Nothing is deduplicated.
+    ``fmt`` is the file format: Parquet, or Spark's Avro format
+    (``tradeflow.sinks.files.AVRO_FORMAT``).
     """
     writer = (
         classified_messages(messages, corrected)
-        .writeStream.format("parquet")
+        .writeStream.format(fmt)
         .partitionBy("outcome")
         .option("checkpointLocation", checkpoint)
         .option("path", out)
@@ -76,14 +83,16 @@ def start_ingest(
     return _trigger(writer, trigger).start()
 
 
-def read_records(spark: SparkSession, ingest: str) -> DataFrame:
+def read_records(spark: SparkSession, ingest: str, fmt: str = "parquet") -> DataFrame:
     """The record table of an ingest table: key, position, time and record columns."""
-    return spark.read.parquet(ingest).where(F.col("outcome") == RECORD_OUTCOME).select(*_RECORD_TABLE)
+    table = spark.read.format(fmt).load(ingest)
+    return table.where(F.col("outcome") == RECORD_OUTCOME).select(*_RECORD_TABLE)
 
 
-def read_dead_letter(spark: SparkSession, ingest: str) -> DataFrame:
+def read_dead_letter(spark: SparkSession, ingest: str, fmt: str = "parquet") -> DataFrame:
     """The dead-letter table of an ingest table: position, time, line text and reason."""
-    return spark.read.parquet(ingest).where(F.col("outcome") == DEAD_LETTER_OUTCOME).select(*_DEAD_LETTER)
+    table = spark.read.format(fmt).load(ingest)
+    return table.where(F.col("outcome") == DEAD_LETTER_OUTCOME).select(*_DEAD_LETTER)
 
 
 def stream_records(spark: SparkSession, ingest: str) -> DataFrame:

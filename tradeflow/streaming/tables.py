@@ -18,23 +18,33 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def finished_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
-    """Versions under ``path`` whose write completed (``_SUCCESS`` present), ascending."""
+def _finished(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> list[int]:
+    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` whose write completed, ascending."""
     fs, root = _filesystem(spark, path)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
-    versions = []
+    numbers = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not name.startswith("version="):
+        if not name.startswith(f"{prefix}="):
             continue
-        version = int(name.split("=", 1)[1])
-        if before is not None and version >= before:
+        number = int(name.split("=", 1)[1])
+        if before is not None and number >= before:
             continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(version)
-    return sorted(versions)
+            numbers.append(number)
+    return sorted(numbers)
+
+
+def finished_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Versions under ``path`` whose write completed (``_SUCCESS`` present), ascending."""
+    return _finished(spark, path, "version", before)
+
+
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids under ``path`` whose write completed, ascending."""
+    return _finished(spark, path, "batch_id")
 
 
 def read_current_version(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -56,12 +66,44 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by :func:`write_batch`, with their ``batch_id``."""
-    return spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame:
+    """Rows of the finished batches written by :func:`write_batch` after batch ``after``, with their ``batch_id``.
+
+    A batch being written, or rewritten after a retry, has no ``_SUCCESS``
+    yet and is left out, so readers never see half a batch.
+    """
+    batches = [b for b in finished_batches(spark, path) if b > after]
+    root = path.rstrip("/")
+    if not batches:
+        return spark.read.parquet(path).limit(0)
+    return spark.read.option("basePath", root).parquet(*[f"{root}/batch_id={b}" for b in batches])
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Each key's values from the greatest batch that wrote it: the current view of an update log."""
     latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def refresh_view(spark: SparkSession, updates: str, views: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current view of an update log, folding only the batches newer than the saved view.
+
+    Version ``<b>`` under ``views`` holds each key's latest values as of
+    batch ``b``.  A refresh reads the newest saved version and the finished
+    batches after it, writes the merged view as a new version, and returns
+    it; the log itself is never rescanned from the start.
+    """
+    saved = finished_versions(spark, views)
+    last = saved[-1] if saved else -1
+    fresh = read_batches(spark, updates, after=last).select(*keys, *values, "batch_id")
+    newest = finished_batches(spark, updates)
+    if not newest or newest[-1] <= last:
+        if saved:
+            return spark.read.parquet(f"{views.rstrip('/')}/version={last}").select(*keys, *values)
+        return fresh.select(*keys, *values)
+    if saved:
+        fresh = spark.read.parquet(f"{views.rstrip('/')}/version={last}").unionByName(fresh)
+    merged = fresh.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+    merged = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, "batch_id")])
+    write_version(merged, views, newest[-1])
+    return spark.read.parquet(f"{views.rstrip('/')}/version={newest[-1]}").select(*keys, *values)
