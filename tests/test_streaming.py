@@ -175,3 +175,17 @@ def test_ingest_writes_avro_records(spark, messages, tmp_path):
     columns = ["partition", "offset", "timestamp", "externalNumber", "transactionAmount", "clientInformation", "productInformation"]
     got = jobs.read_records(spark, ingest, fmt=AVRO_FORMAT).select(*columns)
     assert sorted(got.collect()) == sorted(parsed_batch(messages).select(*columns).collect())
+
+
+def test_total_update_metrics_in_progress(spark, messages, tmp_path):
+    landing, updates, ckpt = str(tmp_path / "topic"), str(tmp_path / "updates"), str(tmp_path / "ckpt")
+    deliver(messages, landing, 0, 10**9)
+    records = parsed_batch(read_topic_stream(spark, landing))
+    query = jobs.start_totals(records, updates, ckpt, metrics_name="total_updates")
+    jobs.run(query)
+    metrics = [p["observedMetrics"]["total_updates"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert metrics
+    written = tables.read_batches(spark, updates)
+    assert metrics[-1]["updates"] == written.count()
+    assert metrics[-1]["min_total"] == written.agg(F.min("total")).collect()[0][0]
+    assert metrics[-1]["max_total"] == written.agg(F.max("total")).collect()[0][0]
