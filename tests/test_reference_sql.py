@@ -25,3 +25,18 @@ def test_job_matches_reference_sql(spark, job, scale):
     got = spark_rows(job_function(job)(spark, folder))
     want = duckdb_rows(duckdb_tables(folder), reference_sql(job))
     assert differences(got, want) == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["client_daily_counts", "drop_late_records", "reject_summary_by_reason", "expiration_date_text", "counts_changelog"],
+)
+def test_time_jobs_ignore_session_time_zone(spark, job):
+    folder = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark_rows(job_function(job)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = duckdb_rows(duckdb_tables(folder), reference_sql(job))
+    assert differences(got, want) == []

@@ -12,13 +12,11 @@ TRIM_CHARACTERS = "".join(chr(code) for code in range(0x21))
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-#: A lenient integer: an optional minus, a digit, then digits or commas.
-LENIENT_INTEGER_PREFIX = r"^-?[0-9][0-9,]*"
-#: A strict integer: an optional minus followed by digits only.
-STRICT_INTEGER = r"^-?[0-9]+$"
-#: The same two rules applied to an untrimmed field: leading characters up to
-#: U+0020 are skipped, and for strict integers trailing ones too.
+#: A lenient integer, read from an untrimmed field: after any leading
+#: characters up to U+0020, an optional minus, a digit, then digits or commas.
 _LENIENT_FIELD = r"^[\x00-\x20]*(-?[0-9][0-9,]*)"
+#: A strict integer in an untrimmed field: an optional minus and digits only,
+#: between characters up to U+0020.
 _STRICT_FIELD = r"^[\x00-\x20]*-?[0-9]+[\x00-\x20]*$"
 
 

@@ -146,3 +146,12 @@ COUNT_UPDATE = T.StructType(
 #: Length of the daily count window.
 DAY = "1 day"
 DAY_SECONDS = 86_400
+
+#: Declared schemas of the tables a data folder holds, so reads infer nothing.
+TABLE_SCHEMAS = {
+    "feed_messages": TOPIC_MESSAGE,
+    "feed_lines": FILE_LINE,
+    "trade_records": PUBLISHED_RECORD,
+    "total_updates": TOTAL_UPDATE,
+    "count_updates": COUNT_UPDATE,
+}

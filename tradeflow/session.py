@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.layout import TABLE_SCHEMAS
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -33,8 +35,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` of a data folder, with its declared schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
