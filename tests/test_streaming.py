@@ -189,3 +189,25 @@ def test_total_update_metrics_in_progress(spark, messages, tmp_path):
     assert metrics[-1]["updates"] == written.count()
     assert metrics[-1]["min_total"] == written.agg(F.min("total")).collect()[0][0]
     assert metrics[-1]["max_total"] == written.agg(F.max("total")).collect()[0][0]
+
+
+def test_text_file_lines_keep_blank_lines_and_split_crlf(spark, tmp_path):
+    from tradeflow.sources.files import read_text_files
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up text files for the test.
+    (folder / "crlf.txt").write_bytes(b"a\r\nb\r\n\r\n")
+    (folder / "lf.txt").write_bytes(b"x\n\ny")
+    (folder / "empty.txt").write_bytes(b"")
+    got = sorted(
+        (os.path.basename(r.file_name), r.line_number, r.value) for r in read_text_files(spark, str(folder)).collect()
+    )
+    assert got == [
+        ("crlf.txt", 1, "a"),
+        ("crlf.txt", 2, "b"),
+        ("crlf.txt", 3, ""),
+        ("lf.txt", 1, "x"),
+        ("lf.txt", 2, ""),
+        ("lf.txt", 3, "y"),
+    ]

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators.parse import feed_from_lines
 
+#: A line terminator: CR LF, CR or LF.
+LINE_END = r"(\r\n|\r|\n)"
+
 
 def lines_of_files(files: DataFrame) -> DataFrame:
     """Split whole-file rows (value, file_name, file_time) into numbered lines.
 
-    Line numbers start at 1 and follow the file.  A final line terminator
-    does not start another line; blank lines inside the file are kept, and
-    so is a carriage return before a line feed.
+    Line numbers start at 1 and follow the file.  Lines end at LF, CR or
+    CR LF, as Spark's line reader splits them; a terminator at the very end
+    does not start another line, and blank lines are kept.
     """
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", LINE_END + r"\z", "")
     lines = files.select(
         "file_name",
         "file_time",
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "value"),
+        F.posexplode(F.split(body, LINE_END, -1)).alias("_pos", "value"),
         F.col("value").alias("_whole"),
     )
     return lines.where(F.col("_whole") != "").select(
