@@ -211,3 +211,22 @@ def test_text_file_lines_keep_blank_lines_and_split_crlf(spark, tmp_path):
         ("lf.txt", 2, ""),
         ("lf.txt", 3, "y"),
     ]
+
+
+def test_large_text_file_is_split_and_numbered_exactly(spark, tmp_path):
+    from tradeflow.sources.files import read_text_files
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up text for the test: numbered lines with blank lines among them.
+    lines = [("" if i % 7 == 0 else f"line {i}") for i in range(3000)]
+    (folder / "big.txt").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_text_files(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r.line_number, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, text) for i, text in enumerate(lines)]

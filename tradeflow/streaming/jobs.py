@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD_COLUMNS
 from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
+from tradeflow.sources.files import number_lines, with_row_ids
 from tradeflow.streaming import tables
 from tradeflow.streaming.observe import observe_updates
 
@@ -238,26 +239,32 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Parse text-file lines arriving as a stream into the file ingest table at ``out``.
 
-    The source's checkpoint remembers which files were read, so each run
-    reads only new files; the file sink appends records (``outcome=record``)
-    and rejects (``outcome=reject``) exactly once.
+    ``lines`` comes from ``read_text_files_stream``.  The source's checkpoint
+    remembers which files were read, so each run reads only new files.  Each
+    micro-batch numbers its lines, classifies them once and writes records
+    (``outcome=record``) and rejects (``outcome=reject``) to
+    ``out/batch_id=<n>``; a retried batch rewrites its own folder.
     """
-    writer = (
-        classified_lines(lines, corrected)
-        .writeStream.format("parquet")
-        .partitionBy("outcome")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out)
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = with_row_ids(batch).persist()
+        try:
+            classified = classified_lines(number_lines(rows), corrected)
+            classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(write), trigger).start()
 
 
 def read_file_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The records of a file ingest table, keyed by file name and line number."""
-    return spark.read.parquet(ingest).where(F.col("outcome") == RECORD_OUTCOME).select(*_FILE_RECORD)
+    table = tables.read_batches(spark, ingest)
+    return table.where(F.col("outcome") == RECORD_OUTCOME).select(*_FILE_RECORD)
 
 
 def read_file_rejects(spark: SparkSession, ingest: str) -> DataFrame:
     """The rejected lines of a file ingest table with their reason."""
-    return spark.read.parquet(ingest).where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)
+    table = tables.read_batches(spark, ingest)
+    return table.where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)
