@@ -230,3 +230,35 @@ def test_large_text_file_is_split_and_numbered_exactly(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 1, text) for i, text in enumerate(lines)]
+
+
+def test_all_outputs_from_one_parse_across_deliveries(spark, messages, tmp_path):
+    landing, ingest = str(tmp_path / "topic"), str(tmp_path / "ingest")
+    totals_out, counts_out = str(tmp_path / "totals"), str(tmp_path / "counts")
+
+    def run_all():
+        jobs.run(jobs.start_ingest(read_topic_stream(spark, landing), ingest, str(tmp_path / "ckpt_ingest")))
+        totals = jobs.start_totals(jobs.stream_records(spark, ingest), totals_out, str(tmp_path / "ckpt_totals"))
+        counts = jobs.start_daily_counts(jobs.stream_records(spark, ingest), counts_out, str(tmp_path / "ckpt_counts"))
+        jobs.run(totals)
+        jobs.run(counts)
+
+    deliver(messages, landing, 0, 500)
+    run_all()
+    deliver(messages, landing, 500, 10**9)
+    run_all()
+    batch = parsed_batch(messages)
+    assert sorted(jobs.totals_view(spark, totals_out).collect()) == sorted(
+        aggregates.client_product_totals(batch).collect()
+    )
+    upper = {(r.client_key, r.window_start): r.txn_count for r in aggregates.client_daily_counts(batch).collect()}
+    lower = {
+        (r.client_key, r.window_start): r.txn_count
+        for r in lateness.on_time_daily_counts(lateness.flag_late(batch)).collect()
+    }
+    got = {(r.client_key, r.window_start): r.txn_count for r in jobs.counts_view(spark, counts_out).collect()}
+    assert all(lower.get(k, 0) <= n <= upper[k] for k, n in got.items())
+    assert all(got.get(k, 0) >= n for k, n in lower.items())
+    records = jobs.read_records(spark, ingest)
+    assert records.count() == batch.count()
+    assert jobs.read_dead_letter(spark, ingest).count() == messages.count() - batch.count()

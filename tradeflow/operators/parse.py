@@ -205,7 +205,7 @@ def record_columns(typed: dict[str, Column], corrected: bool = False) -> list[Co
     ]
 
 
-def _staged(feed: DataFrame, corrected: bool, keep: tuple[str, ...]) -> tuple[DataFrame, dict[str, Column]]:
+def _typed_projection(feed: DataFrame, corrected: bool, keep: tuple[str, ...]) -> tuple[DataFrame, dict[str, Column]]:
     """Project the typed fields and the reason once, so later steps reuse them."""
     typed = typed_field_columns(corrected=corrected)
     staged = feed.select(
@@ -229,7 +229,7 @@ def classify(feed: DataFrame, corrected: bool = False, keep: tuple[str, ...] | N
     both parses each line once.
     """
     keep = _keep(feed, keep)
-    staged, typed = _staged(feed, corrected, keep)
+    staged, typed = _typed_projection(feed, corrected, keep)
     valid = F.col("reason").isNull()
     outputs = [
         F.when(valid, col).alias(name)
@@ -246,14 +246,14 @@ def parse_transactions(feed: DataFrame, corrected: bool = False, keep: tuple[str
     productInformation.  Repeated lines give repeated records.
     """
     keep = _keep(feed, keep)
-    staged, typed = _staged(feed, corrected, keep)
+    staged, typed = _typed_projection(feed, corrected, keep)
     return staged.where(F.col("reason").isNull()).select(*keep, *record_columns(typed, corrected))
 
 
 def quarantine(feed: DataFrame, corrected: bool = False, keep: tuple[str, ...] | None = None) -> DataFrame:
     """The dead-letter rows: every invalid line with its position, text and first reason."""
     keep = _keep(feed, keep)
-    staged, _ = _staged(feed, corrected, keep)
+    staged, _ = _typed_projection(feed, corrected, keep)
     return staged.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
