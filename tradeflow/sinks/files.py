@@ -90,3 +90,12 @@ def write_csv_report(lines: DataFrame, path: str, single_file: bool = False) ->
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report's lines back, split at CR LF."""
     return spark.read.option("lineSep", "\r\n").text(path).select(F.col("value").alias("line"))
+
+
+def write_snapshot_json(snapshot: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a snapshot of any size as JSON lines, one object per key, in parallel.
+
+    The one-object JSON view folds every key into a single value; for an
+    export whose size is not bounded, each task writes its own keys instead.
+    """
+    snapshot.write.mode(mode).json(path)
