@@ -262,3 +262,19 @@ def test_all_outputs_from_one_parse_across_deliveries(spark, messages, tmp_path)
     records = jobs.read_records(spark, ingest)
     assert records.count() == batch.count()
     assert jobs.read_dead_letter(spark, ingest).count() == messages.count() - batch.count()
+
+
+def test_streams_over_an_empty_topic_give_empty_outputs(spark, tmp_path):
+    from tradeflow.layout import TOPIC_MESSAGE
+
+    landing = str(tmp_path / "topic")
+    spark.createDataFrame([], TOPIC_MESSAGE).write.parquet(landing)
+    ingest, totals_out, counts_out = str(tmp_path / "ingest"), str(tmp_path / "totals"), str(tmp_path / "counts")
+    jobs.run(jobs.start_ingest(read_topic_stream(spark, landing), ingest, str(tmp_path / "c1")))
+    assert jobs.read_records(spark, ingest).count() == 0
+    assert jobs.read_dead_letter(spark, ingest).count() == 0
+    jobs.run(jobs.start_totals(jobs.stream_records(spark, ingest), totals_out, str(tmp_path / "c2")))
+    jobs.run(jobs.start_daily_counts(jobs.stream_records(spark, ingest), counts_out, str(tmp_path / "c3")))
+    assert jobs.totals_view(spark, totals_out).count() == 0
+    assert jobs.counts_view(spark, counts_out).count() == 0
+    assert tables.read_current_version(spark, str(tmp_path / "merged"), "key string, total double").count() == 0

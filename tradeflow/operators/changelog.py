@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.operators.parse import with_client_product_key
-from tradeflow.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
+from tradeflow.operators.scan import running_aggregate
 
 
 def keyed_amounts(records: DataFrame) -> DataFrame:
@@ -22,18 +22,18 @@ def keyed_amounts(records: DataFrame) -> DataFrame:
     return keyed.select("partition", "offset", "key", "transactionAmount")
 
 
-def totals_changelog(records: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def totals_changelog(records: DataFrame, *, block_rows: int | None = None) -> DataFrame:
     """After each record, the cumulative total of its client and product group key."""
     return keyed_totals_changelog(keyed_amounts(records), block_rows=block_rows)
 
 
-def keyed_totals_changelog(keyed: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def keyed_totals_changelog(keyed: DataFrame, *, block_rows: int | None = None) -> DataFrame:
     """As :func:`totals_changelog`, over the columns of :func:`keyed_amounts`."""
     running = running_aggregate(keyed, ["key"], "transactionAmount", "sum", "total", block_rows=block_rows)
     return running.select("partition", "offset", "key", "total")
 
 
-def counts_changelog(flagged: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def counts_changelog(flagged: DataFrame, *, block_rows: int | None = None) -> DataFrame:
     """After each message that was not late, the new count of its client and day, from 1."""
     counted = flagged.where(~F.col("late")).select("partition", "offset", "client_key", "window_start", "window_end")
     running = running_aggregate(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators.aggregates import with_day_window
 from tradeflow.operators.parse import with_client_key
-from tradeflow.operators.scan import DEFAULT_BLOCK_ROWS, running_aggregate
+from tradeflow.operators.scan import running_aggregate
 
 
-def with_stream_time(records: DataFrame, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def with_stream_time(records: DataFrame, *, block_rows: int | None = None) -> DataFrame:
     """Add ``stream_time``: the greatest timestamp at smaller offsets of the same partition.
 
     Null for the first message of a partition.  Only rows present in
@@ -33,7 +33,7 @@ def day_keyed(records: DataFrame) -> DataFrame:
     return with_day_window(with_client_key(slim)).drop("clientInformation")
 
 
-def flag_late(records: DataFrame, grace_seconds: int = 0, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def flag_late(records: DataFrame, grace_seconds: int = 0, *, block_rows: int | None = None) -> DataFrame:
     """Records' position, client_key, UTC day window, ``stream_time`` and ``late``.
 
     ``late`` is true when stream time before the message is at or after its
@@ -42,7 +42,7 @@ def flag_late(records: DataFrame, grace_seconds: int = 0, *, block_rows: int = D
     return flag_late_keyed(day_keyed(records), grace_seconds, block_rows=block_rows)
 
 
-def flag_late_keyed(keyed: DataFrame, grace_seconds: int = 0, *, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def flag_late_keyed(keyed: DataFrame, grace_seconds: int = 0, *, block_rows: int | None = None) -> DataFrame:
     """As :func:`flag_late`, over the columns of :func:`day_keyed`."""
     timed = with_stream_time(keyed, block_rows=block_rows)
     deadline = F.unix_micros("window_end") + F.lit(grace_seconds * 1_000_000)

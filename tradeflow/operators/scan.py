@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Offsets per block.  Bounds the rows one task sorts for a running aggregate
-#: and, for a topic partition of n messages, makes the block table n/block_rows rows.
-DEFAULT_BLOCK_ROWS = 1 << 20
+#: (65,536 slim rows, a few MB) and, for a topic partition of n messages,
+#: makes the block table n/65,536 rows, carried forward in one task per
+#: group: under ten million small rows even if one partition held 10^11
+#: messages.  Smaller blocks give more parallel tasks on smaller inputs.
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 _BLOCK = "_block"
 _UPTO = "_upto"
@@ -61,7 +64,7 @@ def running_aggregate(
     *,
     inclusive: bool = True,
     position: tuple[str, str] = ("partition", "offset"),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` (sum, count or max) of ``value`` over earlier rows of the group.
 
@@ -69,8 +72,10 @@ def running_aggregate(
     ``inclusive`` the row itself counts, otherwise only rows before it; a
     ``max`` over no rows is null, a ``sum`` or ``count`` over no rows is 0.
     Rows whose group or position columns are null are left out.
+    ``block_rows`` defaults to :data:`DEFAULT_BLOCK_ROWS`.
     """
     partition, offset = position
+    block_rows = DEFAULT_BLOCK_ROWS if block_rows is None else block_rows
     value_col = F.col(value) if isinstance(value, str) else value
     block_key = _unique([*group, partition, _BLOCK])
     present = F.lit(True)

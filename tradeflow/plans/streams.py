@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.layout import COUNT_UPDATE, RECORD_COLUMNS, TOTAL_UPDATE
 from tradeflow.operators.parse import feed_from_messages, parse_transactions
-from tradeflow.session import run_dir
+from tradeflow.session import run_dir, table_stream_source
 from tradeflow.sources.topic import read_topic_stream
 from tradeflow.streaming import jobs, tables
 
@@ -17,16 +17,22 @@ _POSITIONED_RECORD = ("partition", "offset", "timestamp", *RECORD_COLUMNS)
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade topic of a data folder as a stream from its earliest message."""
-    return read_topic_stream(spark, data_dir, pattern="feed_messages.parquet")
+    folder, pattern = table_stream_source(spark, data_dir, "feed_messages")
+    return read_topic_stream(spark, folder, pattern=pattern)
 
 
 def records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published record topic of a data folder as a stream."""
-    return jobs.record_stream_from_table(spark, data_dir, pattern="trade_records.parquet")
+    folder, pattern = table_stream_source(spark, data_dir, "trade_records")
+    return jobs.record_stream_from_table(spark, folder, pattern=pattern)
 
 
 def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    folder, pattern = table_stream_source(spark, data_dir, name)
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str) -> str:
@@ -71,13 +77,13 @@ def stream_client_product_totals(spark: SparkSession, data_dir: str) -> DataFram
 def publish_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total updates the topic stream publishes: key, new total and batch id."""
     _, updates = _totals_over_topic(spark, data_dir, "publish_total_updates")
-    return tables.read_batches(spark, updates).select("key", "total", "batch_id")
+    return tables.read_batches(spark, updates, schema=jobs.TOTAL_UPDATE_ROWS).select("key", "total", "batch_id")
 
 
 def observe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total updates of the topic stream, passed on unchanged while each batch's metrics are recorded."""
     _, updates = _totals_over_topic(spark, data_dir, "observe_updates")
-    return tables.read_batches(spark, updates).select("key", "total", "batch_id")
+    return tables.read_batches(spark, updates, schema=jobs.TOTAL_UPDATE_ROWS).select("key", "total", "batch_id")
 
 
 def _counts_over_topic(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -96,7 +102,7 @@ def stream_client_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily count updates the topic stream publishes, with their batch id."""
     updates = _counts_over_topic(spark, data_dir, "publish_count_updates")
-    return tables.read_batches(spark, updates).select(
+    return tables.read_batches(spark, updates, schema=jobs.COUNT_UPDATE_ROWS).select(
         "client_key", "window_start", "window_end", "txn_count", "batch_id"
     )
 
@@ -141,7 +147,8 @@ def merge_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{root}/totals"
     updates = _log_stream(spark, data_dir, "total_updates", TOTAL_UPDATE)
     jobs.run(jobs.start_upsert(updates, table, f"{root}/checkpoints/merge", ["key"], ["total"]))
-    return tables.read_current_version(spark, table).select("key", "total", "partition", "offset")
+    merged = tables.read_current_version(spark, table, "key string, total double, partition int, offset bigint")
+    return merged.select("key", "total", "partition", "offset")
 
 
 def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +158,7 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = _log_stream(spark, data_dir, "count_updates", COUNT_UPDATE)
     keys, values = ["client_key", "window_start"], ["window_end", "txn_count"]
     jobs.run(jobs.start_upsert(updates, table, f"{root}/checkpoints/merge", keys, values))
-    return tables.read_current_version(spark, table).select(*keys, *values, "partition", "offset")
+    schema = (
+        "client_key string, window_start timestamp, window_end timestamp, txn_count bigint, partition int, offset bigint"
+    )
+    return tables.read_current_version(spark, table, schema).select(*keys, *values, "partition", "offset")

@@ -41,6 +41,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` from: its folder, or the data folder and a file-name filter.
+
+    A table is either a folder of Parquet files (streamed as it grows) or a
+    single Parquet file (streamed from the data folder, filtered by name).
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return data_dir, f"{name}.parquet"
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 

@@ -34,6 +34,19 @@ DEAD_LETTER_OUTCOME = "dead_letter"
 AVAILABLE_NOW = {"availableNow": True}
 
 _RECORD_TABLE = ("key", "partition", "offset", "timestamp", *RECORD_COLUMNS)
+
+#: The ingest table: every message, classified, with record columns for valid lines.
+INGEST_ROWS = (
+    "key string, partition int, offset bigint, timestamp timestamp, value string, reason string, "
+    "externalNumber string, transactionAmount double, "
+    "clientInformation struct<clientType:string,clientNumber:int,accountNumber:int,subAccountNumber:int>, "
+    "productInformation struct<exchangeCode:string,productGroupCode:string,symbol:string,expirationDate:string>, "
+    "outcome string"
+)
+
+#: Rows of the update folders written by the totals and daily count streams.
+TOTAL_UPDATE_ROWS = "key string, total double"
+COUNT_UPDATE_ROWS = "client_key string, window_start timestamp, window_end timestamp, txn_count bigint"
 _DEAD_LETTER = ("partition", "offset", "timestamp", "value", "reason")
 
 
@@ -86,20 +99,19 @@ def start_ingest(
 
 def read_records(spark: SparkSession, ingest: str, fmt: str = "parquet") -> DataFrame:
     """The record table of an ingest table: key, position, time and record columns."""
-    table = spark.read.format(fmt).load(ingest)
+    table = spark.read.format(fmt).schema(INGEST_ROWS).load(ingest)
     return table.where(F.col("outcome") == RECORD_OUTCOME).select(*_RECORD_TABLE)
 
 
 def read_dead_letter(spark: SparkSession, ingest: str, fmt: str = "parquet") -> DataFrame:
     """The dead-letter table of an ingest table: position, time, line text and reason."""
-    table = spark.read.format(fmt).load(ingest)
+    table = spark.read.format(fmt).schema(INGEST_ROWS).load(ingest)
     return table.where(F.col("outcome") == DEAD_LETTER_OUTCOME).select(*_DEAD_LETTER)
 
 
 def stream_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The record table of an ingest table as a stream, committed files only."""
-    schema = spark.read.parquet(ingest).schema
-    stream = spark.readStream.schema(schema).parquet(ingest)
+    stream = spark.readStream.schema(INGEST_ROWS).parquet(ingest)
     return stream.where(F.col("outcome") == RECORD_OUTCOME).select(*_RECORD_TABLE)
 
 
@@ -162,14 +174,14 @@ def start_daily_counts(
 
 def totals_view(spark: SparkSession, updates: str) -> DataFrame:
     """The current totals: each key's total from the latest batch that changed it."""
-    return tables.latest_per_key(tables.read_batches(spark, updates), ["key"], ["total"])
+    batches = tables.read_batches(spark, updates, schema=TOTAL_UPDATE_ROWS)
+    return tables.latest_per_key(batches, ["key"], ["total"])
 
 
 def counts_view(spark: SparkSession, updates: str) -> DataFrame:
     """The current daily counts: each client day's count from the latest batch that changed it."""
-    return tables.latest_per_key(
-        tables.read_batches(spark, updates), ["client_key", "window_start"], ["window_end", "txn_count"]
-    )
+    batches = tables.read_batches(spark, updates, schema=COUNT_UPDATE_ROWS)
+    return tables.latest_per_key(batches, ["client_key", "window_start"], ["window_end", "txn_count"])
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: list[str], values: list[str]) -> None:
@@ -223,6 +235,13 @@ def run(query: StreamingQuery) -> None:
 
 
 _FILE_RECORD = ("file_name", "line_number", "timestamp", *RECORD_COLUMNS)
+_FILE_INGEST_ROWS = (
+    "file_name string, line_number bigint, timestamp timestamp, value string, reason string, "
+    "externalNumber string, transactionAmount double, "
+    "clientInformation struct<clientType:string,clientNumber:int,accountNumber:int,subAccountNumber:int>, "
+    "productInformation struct<exchangeCode:string,productGroupCode:string,symbol:string,expirationDate:string>, "
+    "outcome string"
+)
 _FILE_REJECT = ("file_name", "line_number", "timestamp", "value", "reason")
 REJECT_OUTCOME = "reject"
 
@@ -260,11 +279,11 @@ def start_file_ingest(
 
 def read_file_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The records of a file ingest table, keyed by file name and line number."""
-    table = tables.read_batches(spark, ingest)
+    table = tables.read_batches(spark, ingest, schema=_FILE_INGEST_ROWS)
     return table.where(F.col("outcome") == RECORD_OUTCOME).select(*_FILE_RECORD)
 
 
 def read_file_rejects(spark: SparkSession, ingest: str) -> DataFrame:
     """The rejected lines of a file ingest table with their reason."""
-    table = tables.read_batches(spark, ingest)
+    table = tables.read_batches(spark, ingest, schema=_FILE_INGEST_ROWS)
     return table.where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)

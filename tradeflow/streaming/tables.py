@@ -47,11 +47,15 @@ def finished_batches(spark: SparkSession, path: str) -> list[int]:
     return _finished(spark, path, "batch_id")
 
 
-def read_current_version(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest finished version of a copy-on-write table, or None when there is none."""
+def read_current_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The newest finished version of a copy-on-write table.
+
+    When no version exists yet, the result is empty with ``schema``, or None
+    without one.
+    """
     versions = finished_versions(spark, path)
     if not versions:
-        return None
+        return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
 
@@ -66,17 +70,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, after: int = -1, schema: str | None = None) -> DataFrame:
     """Rows of the finished batches written by :func:`write_batch` after batch ``after``, with their ``batch_id``.
 
     A batch being written, or rewritten after a retry, has no ``_SUCCESS``
-    yet and is left out, so readers never see half a batch.
+    yet and is left out, so readers never see half a batch.  When no batch
+    has finished (a stream over empty input), the result is empty with the
+    given ``schema`` of the rows (``batch_id`` is added).
     """
     batches = [b for b in finished_batches(spark, path) if b > after]
     root = path.rstrip("/")
     if not batches:
-        return spark.read.parquet(path).limit(0)
-    return spark.read.option("basePath", root).parquet(*[f"{root}/batch_id={b}" for b in batches])
+        if schema is None:
+            raise ValueError(f"no finished batches under {path} and no schema given")
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, batch_id bigint")
+    return reader.parquet(*[f"{root}/batch_id={b}" for b in batches])
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -85,7 +96,9 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def refresh_view(spark: SparkSession, updates: str, views: str, keys: list[str], values: list[str]) -> DataFrame:
+def refresh_view(
+    spark: SparkSession, updates: str, views: str, keys: list[str], values: list[str], schema: str | None = None
+) -> DataFrame:
     """The current view of an update log, folding only the batches newer than the saved view.
 
     Version ``<b>`` under ``views`` holds each key's latest values as of
@@ -95,7 +108,7 @@ def refresh_view(spark: SparkSession, updates: str, views: str, keys: list[str],
     """
     saved = finished_versions(spark, views)
     last = saved[-1] if saved else -1
-    fresh = read_batches(spark, updates, after=last).select(*keys, *values, "batch_id")
+    fresh = read_batches(spark, updates, after=last, schema=schema).select(*keys, *values, "batch_id")
     newest = finished_batches(spark, updates)
     if not newest or newest[-1] <= last:
         if saved:
