@@ -81,9 +81,16 @@ def publish_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total updates of the topic stream, passed on unchanged while each batch's metrics are recorded."""
-    _, updates = _totals_over_topic(spark, data_dir, "observe_updates")
-    return tables.read_batches(spark, updates, schema=jobs.TOTAL_UPDATE_ROWS).select("key", "total", "batch_id")
+    """Per micro-batch of total updates: how many keys changed and the smallest and largest new total.
+
+    The totals stream observes its updates while passing them on unchanged;
+    the metrics come from the stream's progress reports.
+    """
+    root = run_dir(spark, "observe_updates")
+    records = parse_transactions(feed_from_messages(topic_stream(spark, data_dir)))
+    query = jobs.start_totals(records, f"{root}/total_updates", f"{root}/checkpoints/totals", metrics_name="total_updates")
+    jobs.run(query)
+    return jobs.update_metrics(spark, query, "total_updates")
 
 
 def _counts_over_topic(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -172,6 +172,20 @@ def start_daily_counts(
     return _trigger(writer.foreachBatch(write), trigger).start()
 
 
+def update_metrics(spark: SparkSession, query: StreamingQuery, name: str = "total_updates") -> DataFrame:
+    """The metrics a totals stream observed per micro-batch: batch_id, updates, min_total, max_total.
+
+    Read from the query's recent progress reports (one small row per batch).
+    """
+    rows = [
+        (p["batchId"], m.get("updates"), m.get("min_total"), m.get("max_total"))
+        for p in query.recentProgress
+        for m in [p.get("observedMetrics", {}).get(name)]
+        if m is not None
+    ]
+    return spark.createDataFrame(rows, "batch_id bigint, updates bigint, min_total double, max_total double")
+
+
 def totals_view(spark: SparkSession, updates: str) -> DataFrame:
     """The current totals: each key's total from the latest batch that changed it."""
     batches = tables.read_batches(spark, updates, schema=TOTAL_UPDATE_ROWS)
