@@ -189,6 +189,10 @@ def test_total_update_metrics_in_progress(spark, messages, tmp_path):
     assert metrics[-1]["updates"] == written.count()
     assert metrics[-1]["min_total"] == written.agg(F.min("total")).collect()[0][0]
     assert metrics[-1]["max_total"] == written.agg(F.max("total")).collect()[0][0]
+    table = jobs.update_metrics(spark, query, "total_updates").collect()
+    assert [(r.updates, r.min_total, r.max_total) for r in table] == [
+        (m["updates"], m["min_total"], m["max_total"]) for m in metrics
+    ]
 
 
 def test_text_file_lines_keep_blank_lines_and_split_crlf(spark, tmp_path):

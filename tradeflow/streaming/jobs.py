@@ -177,12 +177,11 @@ def update_metrics(spark: SparkSession, query: StreamingQuery, name: str = "tota
 
     Read from the query's recent progress reports (one small row per batch).
     """
-    rows = [
-        (p["batchId"], m.get("updates"), m.get("min_total"), m.get("max_total"))
-        for p in query.recentProgress
-        for m in [p.get("observedMetrics", {}).get(name)]
-        if m is not None
-    ]
+    rows = []
+    for progress in query.recentProgress:
+        metrics = (progress["observedMetrics"] or {}).get(name)
+        if metrics is not None:
+            rows.append((progress["batchId"], metrics["updates"], metrics["min_total"], metrics["max_total"]))
     return spark.createDataFrame(rows, "batch_id bigint, updates bigint, min_total double, max_total double")
 
 
