@@ -4,10 +4,11 @@ Every line becomes one message whose value is the line's UTF-8 bytes, with
 no key.  A file is assigned to one topic partition, and within a partition
 its lines keep their order at consecutive offsets.
 
-The job remembers how far it read each file: each run writes its messages
-to ``<topic>/messages/run=<n>`` and then a new version of the read
-positions, ``<topic>/positions/version=<n>`` (file, topic partition, last
-line read, offset of that line).  A run starts from the newest finished
+The job remembers how far it read each file: each run writes its plan (one
+row per file) to ``<topic>/plans/run=<n>``, its messages to
+``<topic>/messages/run=<n>`` and then a new version of the read positions,
+``<topic>/positions/version=<n>`` (file, topic partition, last line read,
+offset of that line).  A run starts from the newest finished
 positions, so lines already published are never sent again, and a run that
 stopped before saving its positions is redone under the same run number,
 replacing its own messages.
@@ -40,22 +41,24 @@ def read_positions(spark: SparkSession, topic: str, before: int | None = None) -
     return versions[-1], spark.read.schema(_POSITIONS).parquet(f"{topic}/positions/version={versions[-1]}")
 
 
-def plan_messages(lines: DataFrame, positions: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """Messages for the lines not yet published, and the read positions after publishing them.
+def plan_files(lines: DataFrame, positions: DataFrame, partitions: int) -> DataFrame:
+    """One row per file with unpublished lines: its partition, first new line, line count and first offset.
 
-    ``lines`` holds file_name, line_number (1-based, consecutive in a file),
-    value and file_time.  Files keep the partition they were given before;
-    new files are spread by a hash of their name.
+    ``lines`` holds file_name, line_number (1-based, consecutive in a file)
+    and file_time.  Files keep the partition they were given before; new
+    files are spread by a hash of their name.  Within a partition, files are
+    placed in order of (file_time, file_name) after the partition's last
+    published offset.
     """
     known = positions.select("file_name", "topic_partition", "last_line")
     fresh = (
-        lines.join(known, "file_name", "left")
+        lines.select("file_name", "line_number", "file_time")
+        .join(known, "file_name", "left")
         .where(F.col("line_number") > F.coalesce(F.col("last_line"), F.lit(0)))
         .withColumn(
             "topic_partition",
             F.coalesce(F.col("topic_partition"), F.pmod(F.xxhash64("file_name"), F.lit(partitions)).cast("int")),
         )
-        .drop("last_line")
     )
     per_file = fresh.groupBy("file_name", "topic_partition").agg(
         F.count(F.lit(1)).alias("new_lines"),
@@ -68,41 +71,58 @@ def plan_messages(lines: DataFrame, positions: DataFrame, partitions: int) -> tu
         .orderBy("file_time", "file_name")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    starts = (
+    return (
         per_file.join(ends, "topic_partition", "left")
         .withColumn(
             "first_offset",
             F.coalesce(F.col("next_offset"), F.lit(0)) + F.coalesce(F.sum("new_lines").over(earlier), F.lit(0)),
         )
-        .drop("next_offset")
+        .select("file_name", "topic_partition", "first_line", "new_lines", "first_offset")
     )
-    messages = fresh.join(starts.select("file_name", "first_line", "first_offset"), "file_name").select(
+
+
+def planned_messages(lines: DataFrame, plan: DataFrame) -> DataFrame:
+    """The messages of a run's plan: exactly the planned lines of each file, at consecutive offsets."""
+    planned = lines.join(plan, "file_name").where(
+        (F.col("line_number") >= F.col("first_line"))
+        & (F.col("line_number") < F.col("first_line") + F.col("new_lines"))
+    )
+    return planned.select(
         "file_name",
         "line_number",
         F.col("topic_partition").alias("partition"),
         (F.col("first_offset") + F.col("line_number") - F.col("first_line")).alias("offset"),
         F.encode("value", "UTF-8").alias("value"),
     )
-    advanced = starts.select(
+
+
+def advanced_positions(positions: DataFrame, plan: DataFrame) -> DataFrame:
+    """The read positions once a run's plan is published."""
+    advanced = plan.select(
         "file_name",
         "topic_partition",
         (F.col("first_line") + F.col("new_lines") - 1).alias("last_line"),
         (F.col("first_offset") + F.col("new_lines") - 1).alias("last_offset"),
     )
     kept = positions.join(advanced.select("file_name"), "file_name", "left_anti")
-    return messages, kept.unionByName(advanced)
+    return kept.unionByName(advanced)
 
 
 def import_lines(spark: SparkSession, lines: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS) -> int:
     """Publish the lines not yet published to the topic folder; return the run number.
 
-    Messages carry Kafka's columns (partition, offset, timestamp = import
-    time, key = null, value, topic) plus file_name and line_number.
+    The run's plan (one row per file) is written first, so the messages and
+    the new read positions come from the same lines even if more lines
+    arrive while the run is going.  Messages carry Kafka's columns
+    (partition, offset, timestamp = import time, key = null, value, topic)
+    plus file_name and line_number.
     """
     last_run, positions = read_positions(spark, topic)
     run = last_run + 1
-    messages, advanced = plan_messages(lines, positions, partitions)
-    published = messages.select(
+    plan_path = f"{topic}/plans/run={run}"
+    plan_files(lines, positions, partitions).write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    published = planned_messages(lines, plan).select(
         "partition",
         "offset",
         F.current_timestamp().alias("timestamp"),
@@ -113,7 +133,7 @@ def import_lines(spark: SparkSession, lines: DataFrame, topic: str, partitions:
         "line_number",
     )
     published.write.mode("overwrite").parquet(f"{topic}/messages/run={run}")
-    write_version(advanced, f"{topic}/positions", run)
+    write_version(advanced_positions(positions, plan), f"{topic}/positions", run)
     return run
 
 
