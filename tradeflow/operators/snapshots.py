@@ -23,9 +23,14 @@ def latest_by_offset(updates: DataFrame, keys: list[str], values: list[str], kee
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in out])
 
 
-def offsets_below_cut(updates: DataFrame, cut: DataFrame) -> DataFrame:
-    """Messages below a per-partition cut offset (``cut`` holds partition, cut_offset)."""
-    return updates.join(F.broadcast(cut), "partition").where(F.col("offset") < F.col("cut_offset")).drop("cut_offset")
+def offsets_covered(updates: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Messages at or below each partition's ``covered_through`` offset.
+
+    ``coverage`` has one row per topic partition, so broadcasting it is
+    bounded by the partition count.
+    """
+    joined = updates.join(F.broadcast(coverage), "partition")
+    return joined.where(F.col("offset") <= F.col("covered_through")).drop("covered_through")
 
 
 def median_offset_cut(updates: DataFrame) -> DataFrame:

@@ -54,10 +54,10 @@ def totals_snapshot_incremental(spark: SparkSession, data_dir: str, cut: DataFra
     updates = total_updates(spark, data_dir)
     cut = snapshots.median_offset_cut(updates) if cut is None else cut
     out = run_dir(spark, "totals_snapshot_incremental")
-    early = snapshots.offsets_below_cut(updates, cut)
-    snapshots.latest_by_offset(early, ["key"], ["total"], keep_position=True).write.parquet(f"{out}/snapshot")
     cut.select("partition", (F.col("cut_offset") - 1).alias("covered_through")).write.parquet(f"{out}/coverage")
-    saved = spark.read.parquet(f"{out}/snapshot")
     coverage = spark.read.parquet(f"{out}/coverage")
+    early = snapshots.offsets_covered(updates, coverage)
+    snapshots.latest_by_offset(early, ["key"], ["total"], keep_position=True).write.parquet(f"{out}/snapshot")
+    saved = spark.read.parquet(f"{out}/snapshot")
     refreshed = snapshots.apply_later_updates(saved, coverage, updates, ["key"], ["total"])
     return refreshed.select("key", "total")
