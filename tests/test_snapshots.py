@@ -1,6 +1,5 @@
 """Snapshots of update logs: the greatest offset wins, and refreshes apply only later messages."""
 
-
 from tradeflow.layout import TOTAL_UPDATE
 from tradeflow.operators import snapshots
 
