@@ -12,6 +12,10 @@ and daily counts per client that close a day once stream time passes its end.
 Both write the rows that changed in a batch to ``batch_id=<n>`` folders; a
 retried batch replaces its own folder.
 
+Text files arriving in a folder are ingested the same way: each micro-batch
+holds whole new files, numbers their lines, classifies them once and writes
+records and rejects to its own ``batch_id=<n>`` folder.
+
 All jobs take the trigger as a parameter; ``{"availableNow": True}`` reads
 what has arrived and stops, which is how scheduled incremental runs work.
 """
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD_COLUMNS
+from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD, RECORD_COLUMNS
 from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
 from tradeflow.sources.files import number_lines, with_row_ids
@@ -31,23 +35,29 @@ from tradeflow.streaming.observe import observe_updates
 
 RECORD_OUTCOME = "record"
 DEAD_LETTER_OUTCOME = "dead_letter"
+REJECT_OUTCOME = "reject"
 AVAILABLE_NOW = {"availableNow": True}
 
-_RECORD_TABLE = ("key", "partition", "offset", "timestamp", *RECORD_COLUMNS)
+_RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD.fields)
 
 #: The ingest table: every message, classified, with record columns for valid lines.
 INGEST_ROWS = (
-    "key string, partition int, offset bigint, timestamp timestamp, value string, reason string, "
-    "externalNumber string, transactionAmount double, "
-    "clientInformation struct<clientType:string,clientNumber:int,accountNumber:int,subAccountNumber:int>, "
-    "productInformation struct<exchangeCode:string,productGroupCode:string,symbol:string,expirationDate:string>, "
-    "outcome string"
+    f"key string, partition int, offset bigint, timestamp timestamp, value string, reason string, "
+    f"{_RECORD_DDL}, outcome string"
+)
+#: The file ingest table, per batch folder: every line, classified.
+FILE_INGEST_ROWS = (
+    f"file_name string, line_number bigint, timestamp timestamp, value string, reason string, "
+    f"{_RECORD_DDL}, outcome string"
 )
-
 #: Rows of the update folders written by the totals and daily count streams.
 TOTAL_UPDATE_ROWS = "key string, total double"
 COUNT_UPDATE_ROWS = "client_key string, window_start timestamp, window_end timestamp, txn_count bigint"
+
+_RECORD_TABLE = ("key", "partition", "offset", "timestamp", *RECORD_COLUMNS)
 _DEAD_LETTER = ("partition", "offset", "timestamp", "value", "reason")
+_FILE_RECORD = ("file_name", "line_number", "timestamp", *RECORD_COLUMNS)
+_FILE_REJECT = ("file_name", "line_number", "timestamp", "value", "reason")
 
 
 def _trigger(writer, trigger: dict | None):
@@ -247,18 +257,6 @@ def run(query: StreamingQuery) -> None:
         raise error
 
 
-_FILE_RECORD = ("file_name", "line_number", "timestamp", *RECORD_COLUMNS)
-_FILE_INGEST_ROWS = (
-    "file_name string, line_number bigint, timestamp timestamp, value string, reason string, "
-    "externalNumber string, transactionAmount double, "
-    "clientInformation struct<clientType:string,clientNumber:int,accountNumber:int,subAccountNumber:int>, "
-    "productInformation struct<exchangeCode:string,productGroupCode:string,symbol:string,expirationDate:string>, "
-    "outcome string"
-)
-_FILE_REJECT = ("file_name", "line_number", "timestamp", "value", "reason")
-REJECT_OUTCOME = "reject"
-
-
 def classified_lines(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Classify numbered text-file lines once: records for valid lines, a reason for the rest."""
     classified = parse.classify(parse.feed_from_lines(lines), corrected)
@@ -292,11 +290,11 @@ def start_file_ingest(
 
 def read_file_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The records of a file ingest table, keyed by file name and line number."""
-    table = tables.read_batches(spark, ingest, schema=_FILE_INGEST_ROWS)
+    table = tables.read_batches(spark, ingest, schema=FILE_INGEST_ROWS)
     return table.where(F.col("outcome") == RECORD_OUTCOME).select(*_FILE_RECORD)
 
 
 def read_file_rejects(spark: SparkSession, ingest: str) -> DataFrame:
     """The rejected lines of a file ingest table with their reason."""
-    table = tables.read_batches(spark, ingest, schema=_FILE_INGEST_ROWS)
+    table = tables.read_batches(spark, ingest, schema=FILE_INGEST_ROWS)
     return table.where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)
