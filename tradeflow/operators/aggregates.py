@@ -2,7 +2,8 @@
 
 Both are plain ``groupBy`` aggregations: Spark combines rows map-side before
 the shuffle, so a client holding a large share of all trades sends one
-partial row per map task, not its rows.
+partial row per map task, not its rows.  Counts group on the client struct
+(four small fields) rather than its JSON text, which is rendered per group.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import utc_day_start
+from tradeflow.functions.keys import client_key
 from tradeflow.layout import DAY_SECONDS
-from tradeflow.operators.parse import with_client_key, with_client_product_key
+from tradeflow.operators.parse import with_client_product_key
 
 
 def with_day_window(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -35,20 +37,20 @@ def client_product_totals(records: DataFrame) -> DataFrame:
 def client_daily_counts(records: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Count records per client (all four client fields) and UTC day of ``ts``.
 
-    Not a distinct count: repeated lines count again.
+    Not a distinct count: repeated lines count again.  Rows are grouped on
+    the small client struct and the JSON key is rendered once per group.
     """
-    keyed = with_client_key(records.select("clientInformation", ts))
-    counts = keyed.groupBy("client_key", utc_day_start(ts).alias("window_start")).agg(
+    counts = records.groupBy("clientInformation", utc_day_start(ts).alias("window_start")).agg(
         F.count(F.lit(1)).alias("txn_count")
     )
+    return keyed_counts(counts)
+
+
+def keyed_counts(counts: DataFrame) -> DataFrame:
+    """Daily counts grouped on the client struct, with the client rendered as the counts' JSON key."""
     return counts.select(
-        "client_key",
+        client_key(F.col("clientInformation")).alias("client_key"),
         "window_start",
         F.timestamp_seconds(F.unix_seconds("window_start") + DAY_SECONDS).alias("window_end"),
         "txn_count",
     )
-
-
-def count_per_day(df: DataFrame) -> DataFrame:
-    """Count rows per client key and day window already on the rows."""
-    return df.groupBy("client_key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("txn_count"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.keys import client_key
 from tradeflow.operators.parse import with_client_product_key
 from tradeflow.operators.scan import running_aggregate
 
@@ -34,9 +35,22 @@ def keyed_totals_changelog(keyed: DataFrame, *, block_rows: int | None = None) -
 
 
 def counts_changelog(flagged: DataFrame, *, block_rows: int | None = None) -> DataFrame:
-    """After each message that was not late, the new count of its client and day, from 1."""
-    counted = flagged.where(~F.col("late")).select("partition", "offset", "client_key", "window_start", "window_end")
+    """After each message that was not late, the new count of its client and day, from 1.
+
+    The running count groups on the client struct; the JSON key is rendered
+    on the output rows.
+    """
+    counted = flagged.where(~F.col("late")).select(
+        "partition", "offset", "clientInformation", "window_start", "window_end"
+    )
     running = running_aggregate(
-        counted, ["client_key", "window_start"], F.lit(1), "count", "txn_count", block_rows=block_rows
+        counted, ["clientInformation", "window_start"], F.lit(1), "count", "txn_count", block_rows=block_rows
+    )
+    return running.select(
+        "partition",
+        "offset",
+        client_key(F.col("clientInformation")).alias("client_key"),
+        "window_start",
+        "window_end",
+        "txn_count",
     )
-    return running.select("partition", "offset", "client_key", "window_start", "window_end", "txn_count")

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.operators.aggregates import with_day_window
-from tradeflow.operators.parse import with_client_key
+from tradeflow.operators.aggregates import keyed_counts, with_day_window
 from tradeflow.operators.scan import running_aggregate
 
 
@@ -28,13 +27,12 @@ def with_stream_time(records: DataFrame, *, block_rows: int | None = None) -> Da
 
 
 def day_keyed(records: DataFrame) -> DataFrame:
-    """The columns the late-record rule needs: position, time, client key and UTC day window."""
-    slim = records.select("partition", "offset", "timestamp", "clientInformation")
-    return with_day_window(with_client_key(slim)).drop("clientInformation")
+    """The columns the late-record rule needs: position, time, client struct and UTC day window."""
+    return with_day_window(records.select("partition", "offset", "timestamp", "clientInformation"))
 
 
 def flag_late(records: DataFrame, grace_seconds: int = 0, *, block_rows: int | None = None) -> DataFrame:
-    """Records' position, client_key, UTC day window, ``stream_time`` and ``late``.
+    """Records' position, client struct, UTC day window, ``stream_time`` and ``late``.
 
     ``late`` is true when stream time before the message is at or after its
     window end plus ``grace_seconds``.
@@ -51,12 +49,13 @@ def flag_late_keyed(keyed: DataFrame, grace_seconds: int = 0, *, block_rows: int
 
 
 def on_time_daily_counts(flagged: DataFrame) -> DataFrame:
-    """Daily counts per client over the messages that were not late."""
-    return (
+    """Daily counts per client over the messages that were not late, keyed by the client's JSON text."""
+    counts = (
         flagged.where(~F.col("late"))
-        .groupBy("client_key", "window_start", "window_end")
+        .groupBy("clientInformation", "window_start")
         .agg(F.count(F.lit(1)).alias("txn_count"))
     )
+    return keyed_counts(counts)
 
 
 def late_per_day(flagged: DataFrame) -> DataFrame:

@@ -186,7 +186,7 @@ def late_flags(spark: SparkSession, data_dir: str, name: str, grace_seconds: int
 
 def drop_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its day window and whether its day had closed when it arrived."""
-    flagged = late_flags(spark, data_dir, "drop_late_records")
+    flagged = parse.with_client_key(late_flags(spark, data_dir, "drop_late_records"))
     return flagged.select("partition", "offset", "timestamp", "client_key", "window_start", "window_end", "late")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeflow.functions.keys import client_key
 from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD, RECORD_COLUMNS
 from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
@@ -160,15 +161,16 @@ def start_daily_counts(
     The watermark trails the greatest message time seen by ``grace``; once it
     passes a day's end the day is closed, its state is dropped and later
     messages for it are left out.  Each batch writes the client days it
-    changed, with their new counts, to ``updates/batch_id=<n>``.
+    changed, with their new counts, to ``updates/batch_id=<n>``.  State is
+    keyed by the client struct; the JSON key is rendered on the updates.
     """
-    keyed = parse.with_client_key(records.select("timestamp", "clientInformation"))
     counts = (
-        keyed.withWatermark("timestamp", grace)
-        .groupBy("client_key", F.window("timestamp", DAY).alias("window"))
+        records.select("timestamp", "clientInformation")
+        .withWatermark("timestamp", grace)
+        .groupBy("clientInformation", F.window("timestamp", DAY).alias("window"))
         .agg(F.count(F.lit(1)).alias("txn_count"))
         .select(
-            "client_key",
+            client_key(F.col("clientInformation")).alias("client_key"),
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "txn_count",
