@@ -142,8 +142,11 @@ def readable_checks(value: Column | str = "value", corrected: bool = False) -> d
     does not compute its values.
     """
     if corrected:
-        checks = {name: strict_int(field(name, value)).isNotNull() for name in _INTEGER_FIELDS[:3]}
-        checks.update({name: strict_int_ok(field(name, value)) for name in _INTEGER_FIELDS[3:]})
+        checks = {}
+        for name in _INTEGER_FIELDS:
+            # A minus and at most nine digits always fit the 32 or 64 bits the field is read into.
+            fits = FIELD_SPANS[name][1] <= 9 or name.startswith("quantity")
+            checks[name] = strict_int_ok(field(name, value)) if fits else strict_int(field(name, value)).isNotNull()
         checks["expiry"] = calendar_expiry(field("expiration_date", value)).isNotNull()
     else:
         checks = {name: lenient_int_ok(field(name, value)) for name in _INTEGER_FIELDS}
