@@ -58,3 +58,10 @@ def test_avro_records_append(spark, tmp_path):
     assert back[0].key == "688032" and back[0].clientInformation.clientNumber == 4321
     schema = json.loads(sinks.RECORD_AVRO_SCHEMA)
     assert [f["name"] for f in schema["fields"]] == list(sinks.AVRO_RECORD_COLUMNS)
+
+
+def test_topic_messages_carry_key_and_json_row(spark):
+    rows = totals(spark, [("4321_FU", -27.0)])
+    message = sinks.topic_messages(rows, "key").collect()[0]
+    assert message.key == "4321_FU"
+    assert json.loads(message.value) == {"key": "4321_FU", "total": -27.0}

@@ -99,3 +99,18 @@ def write_snapshot_json(snapshot: DataFrame, path: str, mode: str = "overwrite")
     export whose size is not bounded, each task writes its own keys instead.
     """
     snapshot.write.mode(mode).json(path)
+
+
+def topic_messages(rows: DataFrame, key: str) -> DataFrame:
+    """Rows as topic messages: the ``key`` column as message key, the whole row as JSON text as value."""
+    return rows.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*rows.columns)).alias("value"))
+
+
+def publish_to_topic(rows: DataFrame, key: str, options: dict) -> None:
+    """Send rows to a Kafka topic as :func:`topic_messages`.
+
+    Needs Spark's Kafka connector; ``options`` holds ``kafka.bootstrap.servers``
+    and ``topic``.  Kafka writes are at least once: a retried batch sends its
+    rows again, and readers keep the latest value per key.
+    """
+    topic_messages(rows, key).write.format("kafka").options(**options).save()

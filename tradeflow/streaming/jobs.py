@@ -30,6 +30,7 @@ from tradeflow.functions.keys import client_key
 from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD, RECORD_COLUMNS
 from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
+from tradeflow.sinks.files import publish_to_topic
 from tradeflow.sources.files import number_lines, with_row_ids
 from tradeflow.streaming import tables
 from tradeflow.streaming.observe import observe_updates
@@ -132,6 +133,7 @@ def start_totals(
     checkpoint: str,
     trigger: dict | None = None,
     metrics_name: str | None = "total_updates",
+    topic_options: dict | None = None,
 ) -> StreamingQuery:
     """Keep the net quantity per client and product group current from a record stream.
 
@@ -139,7 +141,8 @@ def start_totals(
     repeated records count.  Each batch writes the keys it changed, with
     their new totals, to ``updates/batch_id=<n>``.  With ``metrics_name``,
     each batch's progress reports the count and the smallest and largest
-    total of its updates.
+    total of its updates.  With ``topic_options`` the updates are also sent
+    to a Kafka topic (see ``tradeflow.sinks.files.publish_to_topic``).
     """
     keyed = parse.with_client_product_key(records.select("clientInformation", "productInformation", "transactionAmount"))
     totals = keyed.groupBy("key").agg(F.sum("transactionAmount").alias("total"))
@@ -148,13 +151,20 @@ def start_totals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(batch.select("key", "total"), updates, batch_id)
+        if topic_options:
+            publish_to_topic(written_batch(batch, updates, batch_id), "key", topic_options)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(write), trigger).start()
 
 
 def start_daily_counts(
-    records: DataFrame, updates: str, checkpoint: str, grace: str = "0 seconds", trigger: dict | None = None
+    records: DataFrame,
+    updates: str,
+    checkpoint: str,
+    grace: str = "0 seconds",
+    trigger: dict | None = None,
+    topic_options: dict | None = None,
 ) -> StreamingQuery:
     """Keep trade counts per client and UTC day current from a record stream.
 
@@ -163,6 +173,7 @@ def start_daily_counts(
     messages for it are left out.  Each batch writes the client days it
     changed, with their new counts, to ``updates/batch_id=<n>``.  State is
     keyed by the client struct; the JSON key is rendered on the updates.
+    With ``topic_options`` the updates are also sent to a Kafka topic.
     """
     counts = (
         records.select("timestamp", "clientInformation")
@@ -179,11 +190,18 @@ def start_daily_counts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(batch, updates, batch_id)
+        if topic_options:
+            publish_to_topic(written_batch(batch, updates, batch_id), "client_key", topic_options)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(write), trigger).start()
 
 
+def written_batch(batch: DataFrame, updates: str, batch_id: int) -> DataFrame:
+    """The rows a micro-batch wrote to its update folder, read back so they are computed once."""
+    return batch.sparkSession.read.parquet(f"{updates.rstrip('/')}/batch_id={batch_id}")
+
+
 def update_metrics(spark: SparkSession, query: StreamingQuery, name: str = "total_updates") -> DataFrame:
     """The metrics a totals stream observed per micro-batch: batch_id, updates, min_total, max_total.
 
