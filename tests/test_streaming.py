@@ -282,3 +282,14 @@ def test_streams_over_an_empty_topic_give_empty_outputs(spark, tmp_path):
     assert jobs.totals_view(spark, totals_out).count() == 0
     assert jobs.counts_view(spark, counts_out).count() == 0
     assert tables.read_current_version(spark, str(tmp_path / "merged"), "key string, total double").count() == 0
+
+
+def test_a_retried_batch_replaces_its_rows(spark, tmp_path):
+    updates = str(tmp_path / "updates")
+    # Made-up update rows for the test.
+    first_try = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "key string, total double")
+    retry = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "key string, total double")
+    tables.write_batch(first_try, updates, 7)
+    tables.write_batch(retry, updates, 7)
+    rows = tables.read_batches(spark, updates).collect()
+    assert sorted((r.key, r.total, r.batch_id) for r in rows) == [("a", 1.0, 7), ("b", 2.0, 7)]
