@@ -19,9 +19,12 @@ def totals_json(totals: DataFrame, key: str = "key", value: str = "total", bucke
     object has one member per key, and the key space of totals (client number
     and a two-character product group) is bounded by the line format, not by
     the number of trades.  For an export of arbitrary size, write the
-    snapshot itself with ``DataFrame.write.json`` instead.
+    snapshot as JSON lines instead (``tradeflow.sinks.files.write_snapshot_json``).
     """
-    members = totals.select(F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket"), json_member(F.col(key), F.col(value)).alias("_m"))
+    members = totals.select(
+        F.pmod(F.hash(key), F.lit(buckets)).alias("_bucket"),
+        json_member(F.col(key), F.col(value)).alias("_m"),
+    )
     parts = members.groupBy("_bucket").agg(F.concat_ws(",", F.collect_list("_m")).alias("_part"))
     whole = parts.agg(F.concat_ws(",", F.collect_list("_part")).alias("_body"))
     return whole.select(F.concat(F.lit("{"), F.coalesce(F.col("_body"), F.lit("")), F.lit("}")).alias("json"))

@@ -16,7 +16,9 @@ replacing its own messages.
 Offsets are assigned without ordering the lines themselves: lines are
 counted per file, the counts are summed over earlier files of the same
 partition (a table with one row per file), and each line's offset is its
-file's start plus its place in the file.
+file's start plus its place in the file.  Lines meet the per-file tables in
+joins on the file name; adaptive execution broadcasts those small tables,
+or splits the lines of one very large file over several tasks.
 """
 
 from __future__ import annotations
