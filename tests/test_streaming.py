@@ -293,3 +293,17 @@ def test_a_retried_batch_replaces_its_rows(spark, tmp_path):
     tables.write_batch(retry, updates, 7)
     rows = tables.read_batches(spark, updates).collect()
     assert sorted((r.key, r.total, r.batch_id) for r in rows) == [("a", 1.0, 7), ("b", 2.0, 7)]
+
+
+def test_upsert_keeps_only_recent_versions_it_wrote(spark, tmp_path):
+    landing, table = str(tmp_path / "log"), str(tmp_path / "table")
+    # Made-up update messages for the test, delivered as three files.
+    for batch, rows in enumerate([[(1, "a", 1.0)], [(2, "a", 2.0), (3, "b", 5.0)], [(4, "b", 6.0)]]):
+        spark.createDataFrame([(0, o, None, k, t, "t") for o, k, t in rows], TOTAL_UPDATE).coalesce(1).write.mode(
+            "append"
+        ).parquet(landing)
+    stream = spark.readStream.schema(TOTAL_UPDATE).option("maxFilesPerTrigger", 1).parquet(landing)
+    jobs.run(jobs.start_upsert(stream, table, str(tmp_path / "ckpt"), ["key"], ["total"], keep_versions=2))
+    assert tables.finished_versions(spark, table) == [1, 2]
+    current = tables.read_current_version(spark, table)
+    assert sorted((r.key, r.total, r.offset) for r in current.collect()) == [("a", 2.0, 2), ("b", 6.0, 4)]

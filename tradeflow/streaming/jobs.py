@@ -237,9 +237,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: list[str], v
     """
     spark = batch.sparkSession
     merged = latest_by_offset(batch, keys, values, keep_position=True)
-    previous = tables.finished_versions(spark, table, before=batch_id)
-    if previous:
-        stored = spark.read.parquet(f"{table.rstrip('/')}/version={previous[-1]}")
+    previous = tables.latest_version(spark, table, before=batch_id)
+    if previous is not None:
+        stored = spark.read.parquet(f"{table.rstrip('/')}/version={previous}")
         merged = latest_by_offset(stored.unionByName(merged), keys, values, keep_position=True)
     tables.write_version(merged, table, batch_id)
 
@@ -251,11 +251,24 @@ def start_upsert(
     keys: list[str],
     values: list[str],
     trigger: dict | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Merge an update log into a keyed table batch by batch (see :func:`upsert_batch`)."""
+    """Merge an update log into a keyed table batch by batch (see :func:`upsert_batch`).
+
+    With ``keep_versions``, versions this query wrote are deleted once that
+    many newer ones exist, so readers of the newest version have that many
+    batch intervals to finish; versions written by other runs are never
+    touched.  Without it every version is kept.
+    """
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, table, keys, values)
+        if batch_id not in written:
+            written.append(batch_id)
+        if keep_versions:
+            while len(written) > keep_versions:
+                tables.remove_version(batch.sparkSession, table, written.pop(0))
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(merge), trigger).start()

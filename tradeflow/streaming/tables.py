@@ -18,23 +18,45 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _finished(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> list[int]:
-    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` whose write completed, ascending."""
+def _numbered(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> list[int]:
+    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` (one listing), descending."""
     fs, root = _filesystem(spark, path)
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
     numbers = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not name.startswith(f"{prefix}="):
-            continue
-        number = int(name.split("=", 1)[1])
-        if before is not None and number >= before:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            numbers.append(number)
-    return sorted(numbers)
+        if name.startswith(f"{prefix}="):
+            number = int(name.split("=", 1)[1])
+            if before is None or number < before:
+                numbers.append(number)
+    return sorted(numbers, reverse=True)
+
+
+def _is_finished(spark: SparkSession, path: str, prefix: str, number: int) -> bool:
+    fs, _ = _filesystem(spark, path)
+    jvm = spark.sparkContext._jvm
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}={number}/_SUCCESS"))
+
+
+def _finished(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> list[int]:
+    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` whose write completed, ascending."""
+    return sorted(n for n in _numbered(spark, path, prefix, before) if _is_finished(spark, path, prefix, n))
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest finished version under ``path`` (before ``before``), checking newest first."""
+    for number in _numbered(spark, path, "version", before):
+        if _is_finished(spark, path, "version", number):
+            return number
+    return None
+
+
+def remove_version(spark: SparkSession, path: str, version: int) -> None:
+    """Delete one version folder of a copy-on-write table."""
+    fs, _ = _filesystem(spark, f"{path.rstrip('/')}/version={version}")
+    jvm = spark.sparkContext._jvm
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version={version}"), True)
 
 
 def finished_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
@@ -53,11 +75,11 @@ def read_current_version(spark: SparkSession, path: str, schema: str | None = No
     When no version exists yet, the result is empty with ``schema``, or None
     without one.
     """
-    versions = finished_versions(spark, path)
-    if not versions:
+    version = latest_version(spark, path)
+    if version is None:
         return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+    return reader.parquet(f"{path.rstrip('/')}/version={version}")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
@@ -106,7 +128,8 @@ def refresh_view(
     batches after it, writes the merged view as a new version, and returns
     it; the log itself is never rescanned from the start.
     """
-    saved = finished_versions(spark, views)
+    newest_saved = latest_version(spark, views)
+    saved = [] if newest_saved is None else [newest_saved]
     last = saved[-1] if saved else -1
     fresh = read_batches(spark, updates, after=last, schema=schema).select(*keys, *values, "batch_id")
     newest = finished_batches(spark, updates)
