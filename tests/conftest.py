@@ -9,7 +9,7 @@ from tradeflow.layout import FIELD_SPANS, LINE_LENGTH
 #: Folder holding the sf0.001, sf0.01 and sf0.1 table folders.
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
-#: A complete, valid trade line: client CL 4321, account 2, subaccount 1,
+#: A complete, valid trade line, made up for the tests: client CL 4321, account 2, subaccount 1,
 #: product group FU, symbol NK, expiry 20100910, long 1, short 0, external number 688032.
 SAMPLE_LINE = (
     "315CL  432100020001SGXDC FUSGX NK    20100910JPY01B 0000000001 0000000000000000000060DUSD"

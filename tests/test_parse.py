@@ -1,3 +1,5 @@
+"""Parsing rules on single lines: edits of the made-up sample line, many deliberately broken."""
+
 import pytest
 
 from tests.conftest import SAMPLE_LINE, edit, feed_of

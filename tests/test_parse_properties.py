@@ -76,6 +76,7 @@ PIECES = ["0", "7", "9", "-", ",", " ", "\t", "A", "O", "é", "3000000000", "004
 
 
 def damaged_lines(count, seed=11):
+    """Copies of the sample line with random field damage, made up for the test."""
     rng = random.Random(seed)
     lines = []
     for _ in range(count):

@@ -1,4 +1,4 @@
-"""End-to-end scenarios on a few hand-built lines."""
+"""End-to-end scenarios on a few hand-built lines (edits of the made-up sample line)."""
 
 import json
 
