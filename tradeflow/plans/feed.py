@@ -145,18 +145,15 @@ def key_by_external_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid message with its first reason, written to a dead-letter table.
+    """Write every invalid message with its first reason to a dead-letter table; return the table.
 
-    One classification feeds both outputs: valid lines go on to the record
-    table, invalid ones to the dead-letter table.  Returns the dead-letter
-    table read back.
+    Only the rejects are written: the reason is found with cheap pattern
+    tests, so valid lines cost a test and nothing else here, and they go on
+    to the parsing jobs, which validate each line the same way.
     """
-    out = f"{run_dir(spark, 'quarantine_bad_lines')}/classified"
-    classified = parse.classify(topic_feed(spark, data_dir))
-    outcome = F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("dead_letter"))
-    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
-    dead_letter = spark.read.parquet(out).where(F.col("outcome") == "dead_letter")
-    return dead_letter.select("partition", "offset", "timestamp", "value", "reason")
+    out = f"{run_dir(spark, 'quarantine_bad_lines')}/dead_letter"
+    parse.quarantine(topic_feed(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out).select("partition", "offset", "timestamp", "value", "reason")
 
 
 def client_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
