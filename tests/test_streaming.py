@@ -307,3 +307,25 @@ def test_upsert_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     assert tables.finished_versions(spark, table) == [1, 2]
     current = tables.read_current_version(spark, table)
     assert sorted((r.key, r.total, r.offset) for r in current.collect()) == [("a", 2.0, 2), ("b", 6.0, 4)]
+
+
+def test_trade_stream_service_keeps_up_with_new_deliveries(spark, messages, tmp_path):
+    landing, out = str(tmp_path / "topic"), str(tmp_path / "service")
+    deliver(messages, landing, 0, 600)
+    queries = jobs.start_trade_stream(spark, read_topic_stream(spark, landing), out, trigger={"processingTime": "1 second"})
+    try:
+        for name in ("ingest", "totals", "counts"):
+            queries[name].processAllAvailable()
+        deliver(messages, landing, 600, 10**9)
+        for name in ("ingest", "totals", "counts"):
+            queries[name].processAllAvailable()
+    finally:
+        for query in queries.values():
+            query.stop()
+    batch = parsed_batch(messages)
+    assert sorted(jobs.totals_view(spark, f"{out}/total_updates").collect()) == sorted(
+        aggregates.client_product_totals(batch).collect()
+    )
+    upper = {(r.client_key, r.window_start): r.txn_count for r in aggregates.client_daily_counts(batch).collect()}
+    got = jobs.counts_view(spark, f"{out}/count_updates").collect()
+    assert got and all(r.txn_count <= upper[(r.client_key, r.window_start)] for r in got)

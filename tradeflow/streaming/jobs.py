@@ -331,3 +331,30 @@ def read_file_rejects(spark: SparkSession, ingest: str) -> DataFrame:
     """The rejected lines of a file ingest table with their reason."""
     table = tables.read_batches(spark, ingest, schema=FILE_INGEST_ROWS)
     return table.where(F.col("outcome") == REJECT_OUTCOME).select(*_FILE_REJECT)
+
+
+def start_trade_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    out: str,
+    trigger: dict | None = None,
+    grace: str = "0 seconds",
+    corrected: bool = False,
+) -> dict[str, StreamingQuery]:
+    """Start the whole trade stream as a service: ingest, running totals and daily counts.
+
+    The topic is parsed once into ``out/ingest``; the totals and daily
+    count queries read its record partition as streams, each with its own
+    checkpoint under ``out/checkpoints``, and write their updates to
+    ``out/total_updates`` and ``out/count_updates``.  Pass a processing-time
+    trigger for a long-running service; the caller stops the queries.
+    """
+    ingest = f"{out}/ingest"
+    queries = {"ingest": start_ingest(messages, ingest, f"{out}/checkpoints/ingest", corrected, trigger)}
+    queries["totals"] = start_totals(
+        stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals", trigger
+    )
+    queries["counts"] = start_daily_counts(
+        stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace, trigger
+    )
+    return queries
