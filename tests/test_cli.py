@@ -34,3 +34,14 @@ def test_snapshot_json_lines(spark, tmp_path):
     write_snapshot_json(spark.createDataFrame([("1_FU", 1.0)], "key string, total double"), path)
     assert any(name.endswith(".json") for name in os.listdir(path))
     assert spark.read.json(path).collect()[0].key == "1_FU"
+
+
+def test_serve_once_runs_the_stream(spark, tmp_path):
+    from tradeflow.streaming.jobs import totals_view
+
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "stream")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "feed_messages.parquet")).write.parquet(topic)
+    assert cli.main(["serve", topic, out, "--once"], spark=spark) == 0
+    assert sorted(totals_view(spark, f"{out}/total_updates").collect()) == sorted(
+        jobs()["client_product_totals"](spark, data_dir("sf0.001")).collect()
+    )

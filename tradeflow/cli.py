@@ -1,8 +1,13 @@
 """Run a named job over a data folder and write its result.
 
     spark-submit tradeflow/cli.py client_product_totals s3://bucket/trades s3://bucket/out/totals
+    spark-submit tradeflow/cli.py serve s3://bucket/topic s3://bucket/stream --trigger "1 minute"
     python -m tradeflow.cli --list
 
+``serve`` runs the trade stream as a service over a topic folder: ingest,
+running totals and daily counts, each with its own checkpoint under the
+output folder.  With ``--once`` it processes what has arrived and stops.
+
 The session comes from ``spark-submit`` (or a local default); jobs that keep
 stream checkpoints or intermediate copies use ``spark.checkpoint.dir``.
 """
@@ -25,9 +30,31 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.add_argument("--mode", default="errorifexists", help="Spark save mode for the result")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--trigger", default="1 minute", help="serve: processing-time trigger interval")
+    parser.add_argument("--once", action="store_true", help="serve: process what has arrived, then stop")
     return parser.parse_args(argv)
 
 
+def serve(spark: SparkSession, topic: str, out: str, trigger: str, once: bool) -> int:
+    """Run the trade stream over a topic folder until it stops (or once, with ``once``)."""
+    from tradeflow.sources.topic import read_topic_stream
+    from tradeflow.streaming import jobs
+
+    if once:
+        jobs.run(jobs.start_ingest(read_topic_stream(spark, topic), f"{out}/ingest", f"{out}/checkpoints/ingest"))
+        records = f"{out}/ingest"
+        totals = jobs.start_totals(jobs.stream_records(spark, records), f"{out}/total_updates", f"{out}/checkpoints/totals")
+        counts = jobs.start_daily_counts(
+            jobs.stream_records(spark, records), f"{out}/count_updates", f"{out}/checkpoints/counts"
+        )
+        jobs.run(totals)
+        jobs.run(counts)
+        return 0
+    jobs.start_trade_stream(spark, read_topic_stream(spark, topic), out, trigger={"processingTime": trigger})
+    spark.streams.awaitAnyTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     from tradeflow.plans.catalog import jobs
 
@@ -38,6 +65,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             summary = (job.__doc__ or "").strip().splitlines()[0] if job.__doc__ else ""
             print(f"{name}\t{summary}")
         return 0
+    if args.job == "serve" and args.data_dir and args.output:
+        session = spark or SparkSession.builder.appName("tradeflow serve").getOrCreate()
+        return serve(session, args.data_dir, args.output, args.trigger, args.once)
     if not (args.job and args.data_dir and args.output):
         print("usage: tradeflow JOB DATA_DIR OUTPUT [--format parquet|json|csv]", file=sys.stderr)
         return 2
