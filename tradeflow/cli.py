@@ -41,14 +41,7 @@ def serve(spark: SparkSession, topic: str, out: str, trigger: str, once: bool) -
     from tradeflow.streaming import jobs
 
     if once:
-        jobs.run(jobs.start_ingest(read_topic_stream(spark, topic), f"{out}/ingest", f"{out}/checkpoints/ingest"))
-        records = f"{out}/ingest"
-        totals = jobs.start_totals(jobs.stream_records(spark, records), f"{out}/total_updates", f"{out}/checkpoints/totals")
-        counts = jobs.start_daily_counts(
-            jobs.stream_records(spark, records), f"{out}/count_updates", f"{out}/checkpoints/counts"
-        )
-        jobs.run(totals)
-        jobs.run(counts)
+        jobs.run_trade_stream_once(spark, read_topic_stream(spark, topic), out)
         return 0
     jobs.start_trade_stream(spark, read_topic_stream(spark, topic), out, trigger={"processingTime": trigger})
     spark.streams.awaitAnyTermination()

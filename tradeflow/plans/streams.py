@@ -138,13 +138,7 @@ def trade_stream_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     totals view.
     """
     root = run_dir(spark, "trade_stream_all_outputs")
-    path = ingest(spark, data_dir, root)
-    totals = jobs.start_totals(jobs.stream_records(spark, path), f"{root}/total_updates", f"{root}/checkpoints/totals")
-    counts = jobs.start_daily_counts(
-        jobs.stream_records(spark, path), f"{root}/count_updates", f"{root}/checkpoints/counts"
-    )
-    jobs.run(totals)
-    jobs.run(counts)
+    jobs.run_trade_stream_once(spark, topic_stream(spark, data_dir), root)
     return jobs.totals_view(spark, f"{root}/total_updates")
 
 

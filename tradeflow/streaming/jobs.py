@@ -358,3 +358,20 @@ def start_trade_stream(
         stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace, trigger
     )
     return queries
+
+
+def run_trade_stream_once(spark: SparkSession, messages: DataFrame, out: str, grace: str = "0 seconds") -> None:
+    """Process what has arrived on the topic through the whole trade stream, then stop.
+
+    The ingest runs first, so the totals and daily counts that follow see
+    every record it wrote; each keeps its own checkpoint, so a later run
+    continues where this one stopped.
+    """
+    ingest = f"{out}/ingest"
+    run(start_ingest(messages, ingest, f"{out}/checkpoints/ingest"))
+    totals = start_totals(stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals")
+    counts = start_daily_counts(
+        stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace
+    )
+    run(totals)
+    run(counts)
