@@ -1,5 +1,9 @@
 """Snapshots of update logs: the greatest offset wins, and refreshes apply only later messages."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from tradeflow.layout import TOTAL_UPDATE
 from tradeflow.operators import snapshots
 
@@ -35,3 +39,51 @@ def test_median_cut_has_one_row_per_partition(spark):
     log = updates(spark, [(o, "k", float(o)) for o in range(101)])
     cut = snapshots.median_offset_cut(log).collect()
     assert len(cut) == 1 and 40 <= cut[0].cut_offset <= 60
+
+
+def timed_updates(spark, rows):
+    # Made-up update messages for the test: (partition, offset, time, key, total).
+    data = [(p, o, dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc), k, t, "topic") for p, o, ts, k, t in rows]
+    return spark.createDataFrame(data, TOTAL_UPDATE)
+
+
+#: Odd cases on purpose: a message stamped exactly on the hour, a later offset with an earlier
+#: time, a copied message, a resend of an unchanged total, a second partition at the same offset,
+#: and a key whose only updates fall in one hour.
+ODD_LOG = [
+    (0, 1, "2026-03-01 09:15:00", "a", 1.0),
+    (0, 2, "2026-03-01 09:59:59.999999", "a", 2.0),
+    (0, 3, "2026-03-01 10:00:00", "a", 3.0),
+    (0, 4, "2026-03-01 09:30:00", "a", 4.0),
+    (0, 4, "2026-03-01 09:30:00", "a", 4.0),
+    (0, 5, "2026-03-01 12:10:00", "a", 4.0),
+    (0, 6, "2026-03-01 13:00:01", "a", -0.5),
+    (0, 7, "2026-03-01 11:20:00", "b", 7.0),
+    (1, 7, "2026-03-01 11:40:00", "b", 8.0),
+    (0, 8, "2026-03-01 11:50:00", "c", 0.0),
+]
+
+
+def brute_force_report(rows, at):
+    """Each key's total from its update with the greatest (offset, partition) stamped before ``at``."""
+    best = {}
+    for p, o, ts, k, t in rows:
+        if dt.datetime.fromisoformat(ts) < at and (k not in best or (o, p) > best[k][0]):
+            best[k] = ((o, p), t)
+    return sorted((k, t) for k, (_, t) in best.items())
+
+
+def test_report_changes_list_only_hours_whose_total_changed(spark):
+    changes = snapshots.report_changes(timed_updates(spark, ODD_LOG))
+    got = sorted((r.report_time.astimezone(dt.timezone.utc).strftime("%H:%M"), r.key, r.total) for r in changes.collect())
+    # 11:00 and 13:00 show a's total unchanged (offset 4 still wins; 4.0 resent), so no rows.
+    assert got == [("10:00", "a", 4.0), ("12:00", "b", 8.0), ("12:00", "c", 0.0), ("14:00", "a", -0.5)]
+
+
+def test_every_hourly_report_matches_a_brute_force_snapshot(spark):
+    changes = snapshots.report_changes(timed_updates(spark, ODD_LOG)).cache()
+    for hour in range(8, 16):
+        at = dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc)
+        report = snapshots.report_as_of(changes, F.lit(at))
+        assert current(report) == brute_force_report(ODD_LOG, at.replace(tzinfo=None)), hour
+    changes.unpersist()

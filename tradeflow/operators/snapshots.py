@@ -6,7 +6,7 @@ before the shuffle; a key with many updates costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,54 @@ def apply_later_updates(
     )
     merged = snapshot.select(*keys, *values, "partition", "offset").unionByName(later)
     return latest_by_offset(merged, keys, values, keep_position=True)
+
+
+#: Microseconds in one hour, the interval of the scheduled totals report.
+HOUR_MICROS = 3_600_000_000
+
+
+def next_report_time(ts: Column, every_micros: int = HOUR_MICROS) -> Column:
+    """The first report time after ``ts``: the next multiple of ``every_micros`` since the epoch (UTC).
+
+    A message stamped exactly on a report time is first shown by the next report.
+    """
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(every_micros)) + F.lit(every_micros))
+
+
+def report_changes(
+    updates: DataFrame, key: str = "key", value: str = "total", every_micros: int = HOUR_MICROS
+) -> DataFrame:
+    """What each scheduled report changes: report_time, key, value.
+
+    A report at time H shows, per key, the value of its update with the
+    greatest (offset, partition) among messages stamped before H.  One row is
+    returned per key and report time at which that value differs from the
+    key's previous report (or the key first appears).
+
+    Updates are first reduced to one row per key and report interval (an
+    ordinary aggregate, combined map-side), so a busy key costs at most one
+    row per interval in the following per-key window, however many updates
+    it receives.
+    """
+    latest = F.struct(F.col("offset").alias("o"), F.col("partition").alias("p"), F.col(value).alias("v"))
+    per_interval = updates.groupBy(key, next_report_time(F.col("timestamp"), every_micros).alias("report_time")).agg(
+        F.max(latest).alias("_last")
+    )
+    by_key = Window.partitionBy(key).orderBy("report_time")
+    shown = per_interval.select(
+        key,
+        "report_time",
+        F.max("_last").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).getField("v").alias(value),
+    )
+    changed = shown.withColumn("_previous", F.lag(value).over(by_key))
+    return changed.where(~F.col(value).eqNullSafe(F.col("_previous"))).select("report_time", key, value)
+
+
+def report_as_of(changes: DataFrame, as_of: Column, key: str = "key", value: str = "total") -> DataFrame:
+    """The whole report at time ``as_of`` from :func:`report_changes`: each key's latest change at or before it."""
+    return (
+        changes.where(F.col("report_time") <= as_of)
+        .groupBy(key)
+        .agg(F.max_by(value, "report_time").alias(value))
+    )

@@ -33,6 +33,7 @@ def jobs() -> dict[str, Job]:
         "expiration_date_text": feed.expiration_date_text,
         "feed_totals_csv_report": feed.feed_totals_csv_report,
         "feed_totals_json": feed.feed_totals_json,
+        "hourly_report_changes": updates.hourly_report_changes,
         "key_by_external_number": feed.key_by_external_number,
         "late_messages_per_day": feed.late_messages_per_day,
         "line_validity": feed.line_validity,

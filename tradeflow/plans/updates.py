@@ -61,3 +61,16 @@ def totals_snapshot_incremental(spark: SparkSession, data_dir: str, cut: DataFra
     saved = spark.read.parquet(f"{out}/snapshot")
     refreshed = snapshots.apply_later_updates(saved, coverage, updates, ["key"], ["total"])
     return refreshed.select("key", "total")
+
+
+def hourly_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hourly totals report changes: report_time, key, total.
+
+    The service rewrites its totals report at the top of every UTC hour.  Per
+    key, one row for each report whose total differs from that key's previous
+    report (or that first lists the key), with the total it shows.  The whole
+    report at any hour is each key's latest row at or before it
+    (:func:`tradeflow.operators.snapshots.report_as_of`), so every past report
+    can be reproduced without storing each one in full.
+    """
+    return snapshots.report_changes(total_updates(spark, data_dir))
