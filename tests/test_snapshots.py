@@ -87,3 +87,18 @@ def test_every_hourly_report_matches_a_brute_force_snapshot(spark):
         report = snapshots.report_as_of(changes, F.lit(at))
         assert current(report) == brute_force_report(ODD_LOG, at.replace(tzinfo=None)), hour
     changes.unpersist()
+
+
+def test_greatest_offset_then_partition_wins_across_partitions(spark):
+    # Made-up messages on two partitions; the first row is copied on purpose.
+    rows = [
+        (0, 5, "2026-03-01 09:00:00", "a", 1.0),
+        (0, 5, "2026-03-01 09:00:00", "a", 1.0),
+        (1, 5, "2026-03-01 08:00:00", "a", 2.0),
+        (1, 3, "2026-03-01 09:30:00", "b", 9.0),
+        (0, 4, "2026-03-01 07:00:00", "b", 8.0),
+        (1, 2, "2026-03-01 07:00:00", "b", 7.0),
+    ]
+    latest = snapshots.latest_by_offset(timed_updates(spark, rows), ["key"], ["total"], keep_position=True)
+    got = sorted((r.key, r.total, r.partition, r.offset) for r in latest.collect())
+    assert got == [("a", 2.0, 1, 5), ("b", 8.0, 0, 4)]

@@ -15,8 +15,15 @@ def latest_by_offset(updates: DataFrame, keys: list[str], values: list[str], kee
 
     A resend of an older value at a later offset wins; timestamps do not decide.
     """
+    # Offsets alone order the messages of one topic partition, so each key and
+    # partition is first reduced with a long ordering, which Spark runs as a hash
+    # aggregate.  The (offset, partition) struct, which needs a sort-based
+    # aggregate, then only compares one row per key and topic partition.
+    per_partition = updates.groupBy(*keys, "partition").agg(
+        F.max("offset").alias("offset"), *[F.max_by(v, "offset").alias(v) for v in values]
+    )
     carried = [*values, "partition", "offset"]
-    latest = updates.groupBy(*keys).agg(
+    latest = per_partition.groupBy(*keys).agg(
         F.max_by(F.struct(*carried), F.struct("offset", "partition")).alias("_latest")
     )
     out = [*values, "partition", "offset"] if keep_position else values
