@@ -173,10 +173,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             texts_found = work.write(
                 "texts", texts.join(wanted, ["text_key", "id"]).dropDuplicates(["text_key", "id"]).select("text_key", "text")
             )
+        needed = texts_found
+        if turn:  # later rounds concern few texts, and only these are moved
+            keys = work.write(f"keys_{turn}", hits.select("text_key").union(hits.select("other_key")).distinct())
+            needed = texts_found.join(keys, "text_key", "left_semi")
         found = work.write(
             f"found_{turn}",
-            hits.join(texts_found, "text_key")
-            .join(texts_found.select(F.col("text_key").alias("other_key"), F.col("text").alias("other_text")), "other_key")
+            hits.join(needed, "text_key")
+            .join(needed.select(F.col("text_key").alias("other_key"), F.col("text").alias("other_text")), "other_key")
             .mapInPandas(_extended, "text_key long, start int, length int, other_key long, other_start int, key long, n_words int"),
         )
         work.drop(f"hits_{turn}", "suffixes")
