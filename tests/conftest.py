@@ -9,12 +9,41 @@ from tradeflow.layout import FIELD_SPANS, LINE_LENGTH
 #: Folder holding the sf0.001, sf0.01 and sf0.1 table folders.
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
-#: A complete, valid trade line, made up for the tests: client CL 4321, account 2, subaccount 1,
-#: product group FU, symbol NK, expiry 20100910, long 1, short 0, external number 688032.
-SAMPLE_LINE = (
-    "315CL  432100020001SGXDC FUSGX NK    20100910JPY01B 0000000001 0000000000000000000060DUSD"
-    "000000000030DUSD000000000000DJPY201008200012380     688032000092500000000             O"
-)
+#: The fields of a valid trade line that are not blank, composed for the tests.
+SAMPLE_FIELDS = {
+    "record_code": "210",
+    "client_type": "CL",
+    "client_number": "5208",
+    "account_number": "0007",
+    "subaccount_number": "0001",
+    "opposite_party_code": "OSXCLR",
+    "product_group_code": "FU",
+    "exchange_code": "OSX",
+    "symbol": "TPX",
+    "expiration_date": "20271216",
+    "currency_code": "EUR",
+    "movement_code": "02",
+    "buy_sell_code": "B",
+    "quantity_long": "0000000001",
+    "quantity_short": "0000000000",
+    "broker_fee": "000000000145",
+    "broker_fee_dc": "C",
+    "broker_fee_currency": "EUR",
+    "clearing_fee": "000000000020",
+    "clearing_fee_dc": "C",
+    "clearing_fee_currency": "EUR",
+    "commission": "000000000310",
+    "commission_dc": "C",
+    "commission_currency": "EUR",
+    "transaction_date": "20270604",
+    "future_reference": "004417",
+    "ticket_number": "52",
+    "external_number": "731946",
+    "transaction_price": "000001843500000",
+    "trader_initials": "QRS",
+    "open_close_code": "C",
+}
+SAMPLE_LINE = "".join(SAMPLE_FIELDS.get(name, "").ljust(width) for name, (_, width) in FIELD_SPANS.items())
 
 
 def data_dir(scale: str) -> str:

@@ -18,37 +18,37 @@ def reason_of(spark, line, corrected=False):
 
 def test_sample_line_every_field(spark):
     r = parse_one(spark, SAMPLE_LINE)
-    assert r.externalNumber == "688032"
+    assert r.externalNumber == "731946"
     assert r.transactionAmount == 1.0
     assert r.clientInformation.asDict() == {
         "clientType": "CL",
-        "clientNumber": 4321,
-        "accountNumber": 2,
+        "clientNumber": 5208,
+        "accountNumber": 7,
         "subAccountNumber": 1,
     }
     assert r.productInformation.asDict() == {
-        "exchangeCode": "0002",
+        "exchangeCode": "0007",
         "productGroupCode": "FU",
-        "symbol": "NK",
-        "expirationDate": "Sun Jan 10 00:09:00 UTC 2010",
+        "symbol": "TPX",
+        "expirationDate": "Sat Jan 16 00:12:00 UTC 2027",
     }
 
 
 def test_sample_line_corrected(spark):
     r = parse_one(spark, SAMPLE_LINE, corrected=True)
-    assert r.productInformation.exchangeCode == "SGX"
-    assert r.productInformation.expirationDate == "2010-09-10"
+    assert r.productInformation.exchangeCode == "OSX"
+    assert r.productInformation.expirationDate == "2027-12-16"
     assert r.transactionAmount == 1.0
 
 
 def test_keys_of_sample_line(spark):
     records = parse.parse_transactions(feed_of(spark, [SAMPLE_LINE]))
     keyed = parse.with_client_key(parse.with_client_product_key(records)).collect()[0]
-    assert keyed.key == "4321_FU"
-    assert keyed.client_key == '{"clientType": "CL", "clientNumber": 4321, "accountNumber": 2, "subAccountNumber": 1}'
+    assert keyed.key == "5208_FU"
+    assert keyed.client_key == '{"clientType": "CL", "clientNumber": 5208, "accountNumber": 7, "subAccountNumber": 1}'
 
 
-@pytest.mark.parametrize("line, reason", [(None, "missing"), ("", "length"), ("20100910JPY01B 0000000001", "length")])
+@pytest.mark.parametrize("line, reason", [(None, "missing"), ("", "length"), ("20271216EUR02S 0000000009", "length")])
 def test_invalid_lines(spark, line, reason):
     assert reason_of(spark, line) == reason
     assert parse_one(spark, line) is None
@@ -76,7 +76,7 @@ def test_require_valid_checks_numbers_even_when_only_offset_is_read(spark):
         ("20106010", None, None),
         ("20100932", None, None),
         ("        ", None, None),
-        ("20100910", "Sun Jan 10 00:09:00 UTC 2010", "2010-09-10"),
+        ("20271216", "Sat Jan 16 00:12:00 UTC 2027", "2027-12-16"),
         ("20240229", "Mon Jan 29 00:02:00 UTC 2024", "2024-02-29"),
         ("20230229", "Sun Jan 29 00:02:00 UTC 2023", None),
     ],
@@ -92,7 +92,7 @@ def test_expiry_rules(spark, expiry, default, corrected):
 def test_expiry_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        assert parse_one(spark, SAMPLE_LINE).productInformation.expirationDate == "Sun Jan 10 00:09:00 UTC 2010"
+        assert parse_one(spark, SAMPLE_LINE).productInformation.expirationDate == "Sat Jan 16 00:12:00 UTC 2027"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -129,7 +129,7 @@ def test_client_number_reading(spark, client, key, corrected_key):
 def test_blank_product_group_and_trimming(spark):
     records = parse.parse_transactions(feed_of(spark, [edit(product_group_code="  ", client_type="\tcl ")]))
     row = parse.with_client_product_key(parse.with_client_key(records)).collect()[0]
-    assert row.key == "4321_"
+    assert row.key == "5208_"
     assert row.clientInformation.clientType == "cl"
     assert row.client_key.startswith('{"clientType": "cl", ')
 
@@ -162,7 +162,7 @@ def test_accounts_merge_and_repeats_count(spark):
     lines = [SAMPLE_LINE, edit(account_number="0003"), SAMPLE_LINE]
     records = parse.parse_transactions(feed_of(spark, lines))
     totals = aggregates.client_product_totals(records).collect()
-    assert [(r.key, r.total) for r in totals] == [("4321_FU", 3.0)]
+    assert [(r.key, r.total) for r in totals] == [("5208_FU", 3.0)]
     counts = sorted(r.txn_count for r in aggregates.client_daily_counts(records).collect())
     assert counts == [1, 2]
 
@@ -172,15 +172,15 @@ def test_split_fixed_width_positions(spark):
     assert len(row) == 1
     fields = row[0].asDict()
     assert "".join(fields[n] for n in FIELD_NAMES) == SAMPLE_LINE
-    assert fields["external_number"] == "688032"
-    assert fields["exchange_code"] == "SGX "
+    assert fields["external_number"] == "731946"
+    assert fields["exchange_code"] == "OSX "
 
 
 def test_classify_puts_each_line_in_one_output(spark):
     lines = [SAMPLE_LINE, None, "", edit(client_number="ABCD"), edit(expiration_date="20101301")]
     classified = parse.classify(feed_of(spark, lines)).collect()
     assert [r.reason for r in classified] == [None, "missing", "length", "number", None]
-    assert classified[0].externalNumber == "688032" and classified[1].externalNumber is None
+    assert classified[0].externalNumber == "731946" and classified[1].externalNumber is None
     corrected = parse.classify(feed_of(spark, lines), corrected=True).collect()
     assert [r.reason for r in corrected] == [None, "missing", "length", "number", "date"]
 
@@ -189,4 +189,4 @@ def test_typed_fields_nulls(spark):
     row = parse.typed_fields(feed_of(spark, [edit(client_number="    ", quantity_short="12AB")])).collect()[0]
     assert row.client_number is None
     assert row.quantity_short == 12
-    assert row.account_text == "0002"
+    assert row.account_text == "0007"

@@ -39,6 +39,7 @@ def test_totals_shuffle_once_and_read_only_the_line(spark):
     assert "partial_sum" in plan
 
 
-def test_changelog_shuffles_rows_once(spark):
-    plan = physical_plan(feed.totals_changelog(spark, data_dir("sf0.001")))
-    assert "Window" in plan
+@pytest.mark.parametrize("job", ["totals_changelog", "drop_late_records"])
+def test_running_aggregates_shuffle_rows_once(spark, job):
+    # One exchange of rows, and one each of block totals to sum and to carry them.
+    assert physical_plan(getattr(feed, job)(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") <= 3

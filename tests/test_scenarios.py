@@ -44,11 +44,11 @@ def test_grace_keeps_late_messages(spark):
 def test_report_and_json_of_two_clients(spark):
     lines = [
         edit(client_number="1234", quantity_long="0000000018", quantity_short="0000000000"),
-        edit(client_number="4321", quantity_long="0000000000", quantity_short="0000000027"),
+        edit(client_number="5208", quantity_long="0000000000", quantity_short="0000000027"),
     ]
     records = parse.parse_transactions(feed_at(spark, [(i, "2024-01-01 00:00:00", v) for i, v in enumerate(lines)]))
     totals = aggregates.client_product_totals(records)
-    assert sorted(r.line for r in reports.report_lines(totals).collect()) == ["1234_FU,18.0", "4321_FU,-27.0"]
-    assert json.loads(reports.totals_json(totals).collect()[0].json) == {"1234_FU": 18.0, "4321_FU": -27.0}
+    assert sorted(r.line for r in reports.report_lines(totals).collect()) == ["1234_FU,18.0", "5208_FU,-27.0"]
+    assert json.loads(reports.totals_json(totals).collect()[0].json) == {"1234_FU": 18.0, "5208_FU": -27.0}
     replay = changelog.totals_changelog(records).orderBy("offset").collect()
-    assert [(r.key, r.total) for r in replay] == [("1234_FU", 18.0), ("4321_FU", -27.0)]
+    assert [(r.key, r.total) for r in replay] == [("1234_FU", 18.0), ("5208_FU", -27.0)]

@@ -1,11 +1,12 @@
 """Streaming jobs over several deliveries: restarts, retried batches and the update laws."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import SAMPLE_LINE, data_dir
 from tradeflow.layout import TOTAL_UPDATE
 from tradeflow.operators import aggregates, lateness, parse
 from tradeflow.sinks import topic_import
@@ -136,10 +137,9 @@ def test_import_lines_resumes_without_repeats(spark, tmp_path):
 def test_incremental_file_ingest_reads_each_file_once(spark, tmp_path):
     landing, ingest, ckpt = tmp_path / "incoming", str(tmp_path / "ingest"), str(tmp_path / "ckpt")
     landing.mkdir()
-    good = "315CL  432100020001SGXDC FUSGX NK    20100910JPY01B 0000000001 0000000000000000000060DUSD"
-    good += "000000000030DUSD000000000000DJPY201008200012380     688032000092500000000             O"
+    good = SAMPLE_LINE
     # Made-up trade files for the test: a header, two trades and a blank line.
-    (landing / "one.txt").write_text(f"HDR TRADES 20100910\n{good}\n\n{good}\n")
+    (landing / "one.txt").write_text(f"HDR TRADES 20271216\n{good}\n\n{good}\n")
     jobs.run(jobs.start_file_ingest(read_text_files_stream(spark, str(landing)), ingest, ckpt))
     (landing / "two.txt").write_text(f"{good}\n")
     jobs.run(jobs.start_file_ingest(read_text_files_stream(spark, str(landing)), ingest, ckpt))
@@ -189,7 +189,7 @@ def test_total_update_metrics_in_progress(spark, messages, tmp_path):
     assert metrics[-1]["updates"] == written.count()
     assert metrics[-1]["min_total"] == written.agg(F.min("total")).collect()[0][0]
     assert metrics[-1]["max_total"] == written.agg(F.max("total")).collect()[0][0]
-    table = jobs.update_metrics(spark, query, "total_updates").collect()
+    table = jobs.update_metrics(spark, updates).collect()
     assert [(r.updates, r.min_total, r.max_total) for r in table] == [
         (m["updates"], m["min_total"], m["max_total"]) for m in metrics
     ]
@@ -329,3 +329,52 @@ def test_trade_stream_service_keeps_up_with_new_deliveries(spark, messages, tmp_
     upper = {(r.client_key, r.window_start): r.txn_count for r in aggregates.client_daily_counts(batch).collect()}
     got = jobs.counts_view(spark, f"{out}/count_updates").collect()
     assert got and all(r.txn_count <= upper[(r.client_key, r.window_start)] for r in got)
+
+
+def test_file_older_than_the_newest_by_a_month_is_read(spark, tmp_path):
+    landing, ingest, ckpt = tmp_path / "incoming", str(tmp_path / "ingest"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    for name, age_days in (("new.txt", 0), ("old.txt", 30)):
+        (landing / name).write_text(SAMPLE_LINE + "\n")
+        then = time.time() - age_days * 86400
+        os.utime(landing / name, (then, then))
+        jobs.run(jobs.start_file_ingest(read_text_files_stream(spark, str(landing)), ingest, ckpt))
+    names = sorted(os.path.basename(r.file_name) for r in jobs.read_file_records(spark, ingest).collect())
+    assert names == ["new.txt", "old.txt"]
+
+
+def test_metrics_cover_more_batches_than_progress_reports(spark, messages, tmp_path):
+    updates = str(tmp_path / "updates")
+    for batch in range(120):
+        os.makedirs(f"{updates}/batch_id={batch}")
+        if batch % 60 == 0:
+            tables.write_batch(spark.createDataFrame([("a", float(batch))], "key string, total double"), updates, batch)
+    rows = jobs.update_metrics(spark, updates).collect()
+    assert sorted((r.batch_id, r.updates, r.max_total) for r in rows) == [(0, 1, 0.0), (60, 1, 60.0)]
+
+
+@pytest.mark.parametrize("stopped_at", ["publish_folder", "planned_messages", "write_version"])
+def test_stopped_import_keeps_offsets_and_sends_lines_once(spark, tmp_path, monkeypatch, stopped_at):
+    topic = str(tmp_path / "topic")
+    # Made-up file lines; the second file is dated earlier and arrives after the run stopped.
+    rows = [("b.txt", i, f"line b{i}", "2024-01-02 00:00:00") for i in range(1, 4)]
+    late = [("a.txt", i, f"line a{i}", "2024-01-01 00:00:00") for i in range(1, 3)]
+
+    def lines(data):
+        return spark.createDataFrame(data, "file_name string, line_number bigint, value string, file_time string").withColumn(
+            "file_time", F.to_timestamp("file_time")
+        )
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(topic_import, stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            topic_import.import_lines(spark, lines(rows), topic, partitions=1)
+    seen = {}
+    for _ in range(3):
+        topic_import.import_lines(spark, lines(rows + late), topic, partitions=1)
+        for r in topic_import.read_published(spark, topic).collect():
+            assert seen.setdefault(r.offset, (r.file_name, r.line_number)) == (r.file_name, r.line_number)
+    assert sorted(seen) == list(range(5)) and len(set(seen.values())) == 5

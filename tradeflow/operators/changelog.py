@@ -15,6 +15,10 @@ from tradeflow.operators.parse import with_client_product_key
 from tradeflow.operators.scan import running_aggregate
 
 
+#: Offsets per block for values kept per key: only a very busy key fills one, and others have few blocks.
+KEY_BLOCK_ROWS = 1 << 22
+
+
 def keyed_amounts(records: DataFrame) -> DataFrame:
     """The columns the totals replay needs: position, client and product group key, amount."""
     keyed = with_client_product_key(
@@ -30,7 +34,7 @@ def totals_changelog(records: DataFrame, *, block_rows: int | None = None) -> Da
 
 def keyed_totals_changelog(keyed: DataFrame, *, block_rows: int | None = None) -> DataFrame:
     """As :func:`totals_changelog`, over the columns of :func:`keyed_amounts`."""
-    running = running_aggregate(keyed, ["key"], "transactionAmount", "sum", "total", block_rows=block_rows)
+    running = running_aggregate(keyed, ["key"], "transactionAmount", "sum", "total", block_rows=block_rows or KEY_BLOCK_ROWS)
     return running.select("partition", "offset", "key", "total")
 
 
@@ -44,7 +48,7 @@ def counts_changelog(flagged: DataFrame, *, block_rows: int | None = None) -> Da
         "partition", "offset", "clientInformation", "window_start", "window_end"
     )
     running = running_aggregate(
-        counted, ["clientInformation", "window_start"], F.lit(1), "count", "txn_count", block_rows=block_rows
+        counted, ["clientInformation", "window_start"], F.lit(1), "count", "txn_count", block_rows=block_rows or KEY_BLOCK_ROWS
     )
     return running.select(
         "partition",

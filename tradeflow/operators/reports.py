@@ -33,11 +33,3 @@ def totals_json(totals: DataFrame, key: str = "key", value: str = "total", bucke
 def report_lines(totals: DataFrame, key: str = "key", value: str = "total") -> DataFrame:
     """One CSV report line per key: the key (quoted when needed), a comma, the total as Java prints it."""
     return totals.select(F.col(key).alias("key"), report_line(F.col(key), F.col(value)).alias("line"))
-
-
-def key_of_line(line: Column) -> Column:
-    """The key of a report line: the text before the last comma, unquoted when quoted."""
-    head = F.regexp_extract(line, r"^(.*),[^,]*$", 1)
-    quoted = head.startswith('"') & head.endswith('"') & (F.length(head) >= 2)
-    inner = F.replace(F.substring(head, F.lit(2), F.length(head) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(head)

@@ -38,12 +38,6 @@ def _window_aggregate(how: str, value: Column) -> Column:
     return {"sum": F.sum, "max": F.max, "count": F.count}[how](value)
 
 
-def _block_total(how: str, offset: str) -> Column:
-    if how == "sum":
-        return F.max_by(F.col(_UPTO), F.col(offset))
-    return F.max(F.col(_UPTO))
-
-
 def _carry_aggregate(how: str, value: Column) -> Column:
     return {"sum": F.sum, "max": F.max, "count": F.sum}[how](value)
 
@@ -71,7 +65,8 @@ def running_aggregate(
     Rows are ordered by ``position`` (partition, then offset).  With
     ``inclusive`` the row itself counts, otherwise only rows before it; a
     ``max`` over no rows is null, a ``sum`` or ``count`` over no rows is 0.
-    Rows whose group or position columns are null are left out.
+    Rows with a null group or position have no place in the order: they stay,
+    count for no other row, and their ``out`` is null.
     ``block_rows`` defaults to :data:`DEFAULT_BLOCK_ROWS`.
     """
     partition, offset = position
@@ -92,13 +87,14 @@ def running_aggregate(
             _BEFORE, _window_aggregate(how, value_col).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
         )
 
-    blocks = within.groupBy(*block_key).agg(_block_total(how, offset).alias(_BLOCK_TOTAL))
+    blocks = blocked.groupBy(*block_key).agg(_window_aggregate(how, value_col).alias(_BLOCK_TOTAL))
     earlier_blocks = Window.partitionBy(*group).orderBy(partition, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*block_key, _carry_aggregate(how, F.col(_BLOCK_TOTAL)).over(earlier_blocks).alias(_CARRY))
 
     running = F.col(_UPTO) if inclusive else F.col(_BEFORE)
-    return (
+    placed = (
         within.join(carry, on=block_key, how="left")
         .withColumn(out, _combine(how, F.col(_CARRY), running))
         .drop(_BLOCK, _UPTO, _BEFORE, _CARRY)
     )
+    return placed.unionByName(df.where(~present).withColumn(out, F.lit(None).cast(placed.schema[out].dataType)))

@@ -9,7 +9,7 @@ from tradeflow.functions.dates import calendar_expiry, utc_date
 from tradeflow.layout import LINE_LENGTH
 from tradeflow.operators import aggregates, changelog, lateness, parse, reports
 from tradeflow.operators.parse import field
-from tradeflow.session import read_table, run_dir, spread_small_scan, stage
+from tradeflow.session import read_table, report_dir, run_dir, stage
 from tradeflow.sinks import files as sinks
 
 #: Grace period of the daily counts that accept late messages, in seconds (6 hours).
@@ -20,7 +20,7 @@ _RECORD = ("partition", "offset", "timestamp", "externalNumber", "transactionAmo
 
 def topic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade topic as a feed: value (UTF-8 text), timestamp, partition, offset."""
-    return parse.feed_from_messages(spread_small_scan(read_table(spark, data_dir, "feed_messages")))
+    return parse.feed_from_messages(read_table(spark, data_dir, "feed_messages"))
 
 
 def records(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
@@ -260,10 +260,9 @@ def feed_totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_totals_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals report (headerless CSV, CR LF) and return its lines with their keys."""
     lines = reports.report_lines(_feed_totals(spark, data_dir))
-    path = f"{run_dir(spark, 'feed_totals_csv_report')}/report"
+    path = report_dir(spark, "feed_totals_csv_report")
     sinks.write_csv_report(lines, path)
-    written = sinks.read_csv_report(spark, path)
-    return written.select(reports.key_of_line(F.col("line")).alias("key"), "line")
+    return sinks.read_csv_report(spark, path)
 
 
 def write_records_avro(spark: SparkSession, data_dir: str) -> DataFrame:

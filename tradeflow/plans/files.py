@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, parse
-from tradeflow.session import read_table, run_dir, spread_small_scan
+from tradeflow.session import read_table, run_dir
 
 _FILE_RECORD = (
     "file_name",
@@ -21,7 +21,7 @@ _FILE_RECORD = (
 
 def line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-file lines as a feed: value, timestamp (the file's modification time), file_name, line_number."""
-    return parse.feed_from_lines(spread_small_scan(read_table(spark, data_dir, "feed_lines")))
+    return parse.feed_from_lines(read_table(spark, data_dir, "feed_lines"))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,7 @@ def text_files_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'text_files_to_records')}/classified"
     classified = parse.classify(line_feed(spark, data_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
-    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).where(F.col("outcome") == "record").select(*_FILE_RECORD)
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classified = classified.withColumn("value", value).withColumn("outcome", outcome)
+    classified.write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(classified.schema).parquet(out).where(F.col("outcome") == "record").select(*_FILE_RECORD)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, changelog, lateness, reports
-from tradeflow.session import read_table, run_dir, stage
+from tradeflow.session import read_table, report_dir, stage
 from tradeflow.sinks import files as sinks
 
 
@@ -47,6 +47,6 @@ def totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals snapshot of the published records as a CSV report; return its lines."""
-    path = f"{run_dir(spark, 'write_csv_report')}/report"
+    path = report_dir(spark, "write_csv_report")
     sinks.write_csv_report(reports.report_lines(client_product_totals_records(spark, data_dir)), path)
-    return sinks.read_csv_report(spark, path).select(F.col("line"))
+    return sinks.read_csv_report(spark, path).select("line")

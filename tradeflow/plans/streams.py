@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.layout import COUNT_UPDATE, RECORD_COLUMNS, TOTAL_UPDATE
 from tradeflow.operators.parse import feed_from_messages, parse_transactions
-from tradeflow.session import run_dir, table_stream_source
+from tradeflow.session import ANY_AGE, run_dir, table_stream_source
 from tradeflow.sources.topic import read_topic_stream
 from tradeflow.streaming import jobs, tables
 
@@ -29,7 +29,7 @@ def records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     folder, pattern = table_stream_source(spark, data_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.options(**ANY_AGE).schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -84,13 +84,13 @@ def observe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of total updates: how many keys changed and the smallest and largest new total.
 
     The totals stream observes its updates while passing them on unchanged;
-    the metrics come from the stream's progress reports.
+    the metrics come from the batches it wrote.
     """
     root = run_dir(spark, "observe_updates")
     records = parse_transactions(feed_from_messages(topic_stream(spark, data_dir)))
     query = jobs.start_totals(records, f"{root}/total_updates", f"{root}/checkpoints/totals", metrics_name="total_updates")
     jobs.run(query)
-    return jobs.update_metrics(spark, query, "total_updates")
+    return jobs.update_metrics(spark, f"{root}/total_updates")
 
 
 def _counts_over_topic(spark: SparkSession, data_dir: str, name: str) -> str:

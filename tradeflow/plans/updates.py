@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import reports, snapshots
-from tradeflow.session import read_table, run_dir
+from tradeflow.session import read_table, report_dir, run_dir
 from tradeflow.sinks import files as sinks
 
 
@@ -37,10 +37,9 @@ def totals_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the CSV report with one line per key and its current total; return the lines."""
-    path = f"{run_dir(spark, 'totals_csv_report')}/report"
+    path = report_dir(spark, "totals_csv_report")
     sinks.write_csv_report(reports.report_lines(totals_snapshot(spark, data_dir)), path)
-    written = sinks.read_csv_report(spark, path)
-    return written.select(reports.key_of_line(F.col("line")).alias("key"), "line")
+    return sinks.read_csv_report(spark, path)
 
 
 def totals_snapshot_incremental(spark: SparkSession, data_dir: str, cut: DataFrame | None = None) -> DataFrame:

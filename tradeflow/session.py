@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.layout import TABLE_SCHEMAS
 
 
+#: File streams read every new file, however old its modification time; by default Spark
+#: silently skips files a week older than the newest one it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -56,18 +61,9 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[
     return data_dir, f"{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small table stored as a few large row groups is read by a few tasks
-    while parsing is the costly step; a round-robin repartition lets every
-    core parse.  A large table already has more splits than cores and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def report_dir(spark: SparkSession, name: str) -> str:
+    """The fixed place of the report ``name``, under the shared folder; each run replaces the report there."""
+    return f"{shared_dir(spark)}/tradeflow/reports/{name}"
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

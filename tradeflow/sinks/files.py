@@ -7,6 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.streaming.tables import latest_version, next_version
+
 #: Spark's Avro file format, addressed by class name so it loads without the
 #: short-name registration of the separate Avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -56,6 +58,9 @@ RECORD_AVRO_SCHEMA = json.dumps(
     }
 )
 
+#: A report line: a key, quoted if it holds a quote, comma or line break, and a number.
+REPORT_LINE = r'((?:"(?:[^"]++|"")*+"|[^",\r\n]*+),[^,\r\n]*+)\r\n'
+
 AVRO_RECORD_COLUMNS = ("key", "externalNumber", "transactionAmount", "clientInformation", "productInformation")
 
 
@@ -75,21 +80,35 @@ def read_records_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).option("avroSchema", RECORD_AVRO_SCHEMA).load(path)
 
 
-def write_csv_report(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the report at ``path`` with headerless lines ending in CR LF.
+def write_csv_report(lines: DataFrame, path: str, single_file: bool = False) -> str:
+    """Replace the report at ``path`` with headerless lines ending in CR LF; return the folder written.
 
-    ``lines`` holds one preformatted ``line`` per row.  Write errors raise.
-    The report is a folder of part files; ``single_file`` asks for one part.
+    ``lines`` holds one preformatted ``line`` per row.  Each report is a new
+    folder ``path/version=<n>`` of part files (``single_file`` asks for one).
+    It becomes the current report when its write has finished, so readers never
+    see half a report and a failed run leaves the one before in place.
     """
     out = lines.select("line")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    folder = f"{path.rstrip('/')}/version={next_version(lines.sparkSession, path)}"
+    out.write.option("lineSep", "\r\n").text(folder)
+    return folder
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report's lines back, split at CR LF."""
-    return spark.read.option("lineSep", "\r\n").text(path).select(F.col("value").alias("line"))
+    """The current report at ``path``: each ``key`` and its ``line``, quoted line breaks included.
+
+    A part file is read as one text; its size is bounded by the number of keys.
+    """
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished report under {path}")
+    parts = spark.read.text(f"{path.rstrip('/')}/version={version}", wholetext=True)
+    line = F.explode(F.regexp_extract_all("value", F.lit(REPORT_LINE), F.lit(1))).alias("line")
+    field = F.regexp_extract("line", r"(?s)^(.*),[^,]*$", 1)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return parts.select(line).select(F.when(field.startswith('"'), inner).otherwise(field).alias("key"), "line")
 
 
 def write_snapshot_json(snapshot: DataFrame, path: str, mode: str = "overwrite") -> None:

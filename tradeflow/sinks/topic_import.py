@@ -9,9 +9,10 @@ row per file) to ``<topic>/plans/run=<n>``, its messages to
 ``<topic>/messages/run=<n>`` and then a new version of the read positions,
 ``<topic>/positions/version=<n>`` (file, topic partition, last line read,
 offset of that line).  A run starts from the newest finished
-positions, so lines already published are never sent again, and a run that
-stopped before saving its positions is redone under the same run number,
-replacing its own messages.
+positions, so lines already published are never sent again.  Plans and messages
+are written aside and moved to their place once finished, and then never
+change: a run that stopped is completed from its own plan, whatever lines have
+arrived since, and readers see each message once, at a fixed offset.
 
 Offsets are assigned without ordering the lines themselves: lines are
 counted per file, the counts are summed over earlier files of the same
@@ -23,11 +24,13 @@ or splits the lines of one very large file over several tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.layout import TOPIC_MESSAGE
-from tradeflow.streaming.tables import finished_versions, write_version
+from tradeflow.streaming.tables import finished_versions, is_finished, publish_folder, write_version
 
 INPUT_TOPIC = "connect-input"
 DEFAULT_PARTITIONS = 4
@@ -115,30 +118,40 @@ def import_lines(spark: SparkSession, lines: DataFrame, topic: str, partitions:
 
     The run's plan (one row per file) is written first, so the messages and
     the new read positions come from the same lines even if more lines
-    arrive while the run is going.  Messages carry Kafka's columns
+    arrive while the run is going.  A run that stopped earlier is completed
+    first; lines that have arrived since wait for the next run.  Messages carry Kafka's columns
     (partition, offset, timestamp = import time, key = null, value, topic)
     plus file_name and line_number.
     """
     last_run, positions = read_positions(spark, topic)
     run = last_run + 1
-    plan_path = f"{topic}/plans/run={run}"
-    plan_files(lines, positions, partitions).write.mode("overwrite").parquet(plan_path)
+    plan_path, messages_path = f"{topic}/plans/run={run}", f"{topic}/messages/run={run}"
+    if not is_finished(spark, plan_path):
+        _write_once(plan_files(lines, positions, partitions), f"{topic}/unfinished", plan_path)
     plan = spark.read.parquet(plan_path)
-    published = planned_messages(lines, plan).select(
-        "partition",
-        "offset",
-        F.current_timestamp().alias("timestamp"),
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        F.lit(INPUT_TOPIC).alias("topic"),
-        "file_name",
-        "line_number",
-    )
-    published.write.mode("overwrite").parquet(f"{topic}/messages/run={run}")
+    if not is_finished(spark, messages_path):
+        published = planned_messages(lines, plan).select(
+            "partition",
+            "offset",
+            F.current_timestamp().alias("timestamp"),
+            F.lit(None).cast("binary").alias("key"),
+            "value",
+            F.lit(INPUT_TOPIC).alias("topic"),
+            "file_name",
+            "line_number",
+        )
+        _write_once(published, f"{topic}/unfinished", messages_path)
     write_version(advanced_positions(positions, plan), f"{topic}/positions", run)
     return run
 
 
+def _write_once(rows: DataFrame, aside: str, folder: str) -> None:
+    """Write ``rows`` aside, then move them to ``folder`` in one step."""
+    written = f"{aside}/{uuid.uuid4().hex}"
+    rows.write.parquet(written)
+    publish_folder(rows.sparkSession, written, folder)
+
+
 def read_published(spark: SparkSession, topic: str) -> DataFrame:
     """Every message published to the topic folder, with the file line it came from."""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TOPIC_MESSAGE.fields)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.operators.parse import feed_from_lines
+from tradeflow.session import ANY_AGE
 
 BLOCK_START = "_block_start"
 ROW_ID = "_row_id"
@@ -74,7 +75,7 @@ def read_text_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     which files were read, so each run of an ``availableNow`` trigger reads
     only new files; number each batch's lines with :func:`number_lines`.
     """
-    lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
+    lines = spark.readStream.options(**ANY_AGE).option("recursiveFileLookup", True).text(folder)
     return _line_rows(lines)
 
 

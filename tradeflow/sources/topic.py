@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.layout import TOPIC_MESSAGE
 from tradeflow.operators.parse import feed_from_messages
+from tradeflow.session import ANY_AGE
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def read_topic_stream(
     """
     if fmt == "kafka":
         return spark.readStream.format("kafka").options(startingOffsets="earliest", **(options or {})).load()
-    reader = spark.readStream.schema(TOPIC_MESSAGE).options(**(options or {}))
+    reader = spark.readStream.schema(TOPIC_MESSAGE).options(**(ANY_AGE | (options or {})))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)

@@ -22,7 +22,7 @@ what has arrived and stops, which is how scheduled incremental runs work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,7 @@ from tradeflow.layout import DAY, PUBLISHED_RECORD, RECORD, RECORD_COLUMNS
 from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
 from tradeflow.sinks.files import publish_to_topic
+from tradeflow.session import ANY_AGE
 from tradeflow.sources.files import number_lines, with_row_ids
 from tradeflow.streaming import tables
 from tradeflow.streaming.observe import observe_updates
@@ -66,6 +67,11 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def _rejected_value() -> Column:
+    """The line's text where it was rejected; a record's fields already hold a valid line's."""
+    return F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+
+
 def classified_messages(messages: DataFrame, corrected: bool = False) -> DataFrame:
     """Decode and classify every message once: record columns for valid lines, reason for the rest."""
     classified = parse.classify(parse.feed_from_messages(messages), corrected)
@@ -75,7 +81,7 @@ def classified_messages(messages: DataFrame, corrected: bool = False) -> DataFra
         "partition",
         "offset",
         "timestamp",
-        "value",
+        _rejected_value(),
         "reason",
         *RECORD_COLUMNS,
         outcome.alias("outcome"),
@@ -123,7 +129,7 @@ def read_dead_letter(spark: SparkSession, ingest: str, fmt: str = "parquet") ->
 
 def stream_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The record table of an ingest table as a stream, committed files only."""
-    stream = spark.readStream.schema(INGEST_ROWS).parquet(ingest)
+    stream = spark.readStream.options(**ANY_AGE).schema(INGEST_ROWS).parquet(ingest)
     return stream.where(F.col("outcome") == RECORD_OUTCOME).select(*_RECORD_TABLE)
 
 
@@ -202,17 +208,15 @@ def written_batch(batch: DataFrame, updates: str, batch_id: int) -> DataFrame:
     return batch.sparkSession.read.parquet(f"{updates.rstrip('/')}/batch_id={batch_id}")
 
 
-def update_metrics(spark: SparkSession, query: StreamingQuery, name: str = "total_updates") -> DataFrame:
-    """The metrics a totals stream observed per micro-batch: batch_id, updates, min_total, max_total.
+def update_metrics(spark: SparkSession, updates: str) -> DataFrame:
+    """Per micro-batch that wrote total updates: batch_id, updates, min_total, max_total.
 
-    Read from the query's recent progress reports (one small row per batch).
+    Computed from the update folders, so the metrics cover every batch ever
+    written, over all restarts of the stream.
     """
-    rows = []
-    for progress in query.recentProgress:
-        metrics = (progress["observedMetrics"] or {}).get(name)
-        if metrics is not None:
-            rows.append((progress["batchId"], metrics["updates"], metrics["min_total"], metrics["max_total"]))
-    return spark.createDataFrame(rows, "batch_id bigint, updates bigint, min_total double, max_total double")
+    return tables.read_batches(spark, updates, schema=TOTAL_UPDATE_ROWS).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("updates"), F.min("total").alias("min_total"), F.max("total").alias("max_total")
+    )
 
 
 def totals_view(spark: SparkSession, updates: str) -> DataFrame:
@@ -276,7 +280,7 @@ def start_upsert(
 
 def record_stream_from_table(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Published records (with partition, offset and timestamp) as a stream of Parquet files."""
-    reader = spark.readStream.schema(PUBLISHED_RECORD)
+    reader = spark.readStream.options(**ANY_AGE).schema(PUBLISHED_RECORD)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -294,7 +298,7 @@ def classified_lines(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Classify numbered text-file lines once: records for valid lines, a reason for the rest."""
     classified = parse.classify(parse.feed_from_lines(lines), corrected)
     outcome = F.when(F.col("reason").isNull(), F.lit(RECORD_OUTCOME)).otherwise(F.lit(REJECT_OUTCOME))
-    return classified.select(*_FILE_REJECT, *RECORD_COLUMNS, outcome.alias("outcome"))
+    return classified.withColumn("value", _rejected_value()).select(*_FILE_REJECT, *RECORD_COLUMNS, outcome.alias("outcome"))
 
 
 def start_file_ingest(

@@ -52,6 +52,26 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return None
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """A version number that no write under ``path`` has used, finished or not."""
+    return max(_numbered(spark, path, "version"), default=-1) + 1
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder completed."""
+    fs, path = _filesystem(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return fs.exists(path)
+
+
+def publish_folder(spark: SparkSession, written: str, folder: str) -> None:
+    """Move a finished folder to its final name in one step."""
+    fs, source = _filesystem(spark, written)
+    _, target = _filesystem(spark, folder)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {written} to {folder}")
+
+
 def remove_version(spark: SparkSession, path: str, version: int) -> None:
     """Delete one version folder of a copy-on-write table."""
     fs, _ = _filesystem(spark, f"{path.rstrip('/')}/version={version}")
