@@ -54,6 +54,7 @@ def _phrases(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
         labels = _coin_toss(labels, first)
     cut = np.zeros(len(symbols), bool)
     cut[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    cut[first[1:] - 1] = False  # a document's last symbol has no successor of its own
     cut[first] = True
     starts = np.flatnonzero(cut)
     place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))

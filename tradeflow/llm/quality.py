@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.words import split_words
+from tradeflow.llm.words import hash_words, split_words
 
 WORD_BUCKETS, METADATA_BUCKETS, BINS, RANK = 1024, 64, 12, 8
 #: Kinds of bytes: 1 upper-case, 2 digit, 3 sentence mark, 4 other ASCII mark, 5 white space, 0 anything else.
@@ -41,17 +41,6 @@ _EDGES = {
 WIDTH = WORD_BUCKETS + METADATA_BUCKETS + BINS * len(_EDGES)
 
 
-class _Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word) % WORD_BUCKETS
-        return value
-
-
-_buckets = _Buckets()
-
-
 def statistics(text: str, words: list[bytes]) -> list[float]:
     """The structure statistics of a text, in the order of their bins."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -70,7 +59,7 @@ def features(texts, metadata=()) -> np.ndarray:
     for row, text in zip(rows, texts, strict=True):
         words = split_words(text)
         if words:
-            ids = np.fromiter(map(_buckets.__getitem__, words), np.int64, len(words))
+            ids = (hash_words(words) % np.uint64(WORD_BUCKETS)).astype(np.int64)
             row[:WORD_BUCKETS] = np.sqrt(np.bincount(ids, minlength=WORD_BUCKETS) / len(words))
         for i, (value, edges) in enumerate(zip(statistics(text or "", words), _EDGES.values(), strict=True)):
             row[WORD_BUCKETS + METADATA_BUCKETS + BINS * i + np.searchsorted(edges, value)] = 1

@@ -14,7 +14,7 @@ import xxhash
 #: Odd multipliers, one per place in a window of words.
 _PLACES = np.random.default_rng(20_240_229).integers(1, 2**63, size=256, dtype=np.uint64) | np.uint64(1)
 #: Distinct words remembered before the memory is cleared.
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 100_000
 
 
 class _WordHashes(dict):
@@ -42,7 +42,10 @@ def split_words(text: str | None) -> list[bytes]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word of the text, in order."""
-    words = split_words(text)
+    return hash_words(split_words(text))
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
