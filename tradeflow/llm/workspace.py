@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.session import run_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that Python code gets at a time; texts are long, and a batch is held whole.
+BATCH_ROWS = 1000
+
 
 class Workspace:
     """Writes intermediate results once and reads them back.
@@ -24,8 +28,12 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name`` and return it read back."""
-        path = f"{self.path}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        path, batch = f"{self.path}/{name}", self.spark.conf.get(BATCH_SETTING)
+        self.spark.conf.set(BATCH_SETTING, min(int(batch), BATCH_ROWS) if int(batch) > 0 else BATCH_ROWS)
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(BATCH_SETTING, batch)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
