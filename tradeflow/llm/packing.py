@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradeflow.llm.tokens import default_tokenizer, encoder
-from tradeflow.llm.workspace import Workspace
+from tradeflow.llm.workspace import Workspace, in_turn
 
 
 def _tokenized(path: str, end_id: int):
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end, part, place = encoder(path), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_turn(batches):
             ids = [(encode(text).tobytes() if text else b"") + end for text in batch.pop("text")]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             ends = place + np.cumsum(counts)

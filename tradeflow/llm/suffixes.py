@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.words import mix, windows, word_hashes
-from tradeflow.llm.workspace import Workspace
+from tradeflow.llm.workspace import Workspace, in_turn
 
 PASSAGE, CONTEXT, GRAM = 50, 30, 8
 #: A passage has PASSAGE - GRAM + 1 places; the first window of them holds a minimiser with CONTEXT words to its right.
@@ -91,7 +91,7 @@ def own_repeats(hashes: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tup
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_turn(batches):
         rows = []
         for text in batch.pop("text"):
             hashes = word_hashes(text)
@@ -110,7 +110,7 @@ def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     of their neighbours agree in how far that match reaches and in the next
     word, to the left or to the right; each gets a key for either side.
     """
-    for batch in batches:
+    for batch in in_turn(batches):
         rows = []
         for row in batch.itertuples(index=False):
             text, other, reached = word_hashes(row.text), word_hashes(row.other_text), {}

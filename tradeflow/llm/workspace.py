@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.session import run_dir
@@ -45,3 +49,14 @@ class Workspace:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 self._written.remove(name)
+
+
+def in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches of a Python task; memory of those already handled goes back to the system.
+
+    Workers live on from stage to stage, and would otherwise keep what their largest batches took.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
