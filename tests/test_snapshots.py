@@ -102,3 +102,15 @@ def test_greatest_offset_then_partition_wins_across_partitions(spark):
     latest = snapshots.latest_by_offset(timed_updates(spark, rows), ["key"], ["total"], keep_position=True)
     got = sorted((r.key, r.total, r.partition, r.offset) for r in latest.collect())
     assert got == [("a", 2.0, 1, 5), ("b", 8.0, 0, 4)]
+
+
+def test_refresh_skips_covered_messages_in_the_scan_but_keeps_new_partitions(spark, tmp_path):
+    # Made-up messages; partition 1 is new since the snapshot.
+    rows = [(0, 5, "2026-03-01 09:00:00", "a", 1.0), (0, 9, "2026-03-01 09:00:00", "a", 2.0), (1, 0, "2026-03-01 09:00:00", "b", 3.0)]
+    timed_updates(spark, rows).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    coverage = spark.createDataFrame([(0, 5)], "partition int, covered_through bigint")
+    saved = spark.createDataFrame([("a", 1.0, 0, 5)], "key string, total double, partition int, offset bigint")
+    refreshed = snapshots.apply_later_updates(saved, coverage, log, ["key"], ["total"])
+    assert current(refreshed) == [("a", 2.0), ("b", 3.0)]
+    assert "GreaterThan(offset,5)" in refreshed._jdf.queryExecution().toString()

@@ -2,11 +2,15 @@
 
     spark-submit tradeflow/cli.py client_product_totals s3://bucket/trades s3://bucket/out/totals
     spark-submit tradeflow/cli.py serve s3://bucket/topic s3://bucket/stream --trigger "1 minute"
+    spark-submit tradeflow/cli.py stream_totals_csv s3://bucket/stream s3://bucket/report
     python -m tradeflow.cli --list
 
 ``serve`` runs the trade stream as a service over a topic folder: ingest,
 running totals and daily counts, each with its own checkpoint under the
 output folder.  With ``--once`` it processes what has arrived and stops.
+``stream_totals_json`` and ``stream_totals_csv`` report the current totals of
+such an output folder, also while the service runs: one JSON object of key to
+total, or a CSV report that replaces the one before.
 
 The session comes from ``spark-submit`` (or a local default); jobs that keep
 stream checkpoints or intermediate copies use ``spark.checkpoint.dir``.
@@ -20,6 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 FORMATS = ("parquet", "json", "csv")
+STREAM_REPORTS = ("stream_totals_json", "stream_totals_csv")
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -48,6 +53,20 @@ def serve(spark: SparkSession, topic: str, out: str, trigger: str, once: bool) -
     return 0
 
 
+def report_stream(spark: SparkSession, job: str, stream: str, output: str, mode: str) -> int:
+    """Write the current totals of a trade stream's output folder as JSON or as a CSV report."""
+    from tradeflow.operators import reports
+    from tradeflow.sinks.files import write_csv_report
+    from tradeflow.streaming.jobs import totals_view
+
+    totals = totals_view(spark, f"{stream.rstrip('/')}/total_updates")
+    if job == "stream_totals_json":
+        reports.totals_json(totals).write.mode(mode).text(output)
+    else:
+        write_csv_report(reports.report_lines(totals), output)
+    return 0
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     from tradeflow.plans.catalog import jobs
 
@@ -61,6 +80,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.job == "serve" and args.data_dir and args.output:
         session = spark or SparkSession.builder.appName("tradeflow serve").getOrCreate()
         return serve(session, args.data_dir, args.output, args.trigger, args.once)
+    if args.job in STREAM_REPORTS and args.data_dir and args.output:
+        session = spark or SparkSession.builder.appName(f"tradeflow {args.job}").getOrCreate()
+        return report_stream(session, args.job, args.data_dir, args.output, args.mode)
     if not (args.job and args.data_dir and args.output):
         print("usage: tradeflow JOB DATA_DIR OUTPUT [--format parquet|json|csv]", file=sys.stderr)
         return 2

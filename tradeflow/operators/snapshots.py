@@ -48,6 +48,15 @@ def median_offset_cut(updates: DataFrame) -> DataFrame:
     return updates.groupBy("partition").agg(F.percentile_approx("offset", 0.5).cast("bigint").alias("cut_offset"))
 
 
+def _may_be_later(coverage: DataFrame) -> Column:
+    """A test on literals that every message after ``coverage`` passes; collects one row per topic partition."""
+    covered = [row for row in coverage.collect() if row["partition"] is not None and row["covered_through"] is not None]
+    if not covered:
+        return F.lit(True)
+    known = F.col("partition").isin([row["partition"] for row in covered])
+    return (F.col("offset") > min(row["covered_through"] for row in covered)) | ~known | F.col("partition").isNull()
+
+
 def apply_later_updates(
     snapshot: DataFrame, coverage: DataFrame, updates: DataFrame, keys: list[str], values: list[str]
 ) -> DataFrame:
@@ -55,11 +64,12 @@ def apply_later_updates(
 
     ``snapshot`` holds keys, values, partition and offset; ``coverage`` holds
     partition and covered_through (every offset at or below it is already in
-    the snapshot).  Only later messages are read; applying them twice changes
-    nothing, because the greatest offset still wins.
+    the snapshot).  Only later messages are applied; applying them twice changes
+    nothing, because the greatest offset still wins.  The smallest covered
+    offset reaches the scan as a literal, so files of older messages are skipped.
     """
     later = (
-        updates.join(F.broadcast(coverage), "partition", "left")
+        updates.where(_may_be_later(coverage)).join(F.broadcast(coverage), "partition", "left")
         .where(F.col("covered_through").isNull() | (F.col("offset") > F.col("covered_through")))
         .select(*keys, *values, "partition", "offset")
     )

@@ -344,6 +344,8 @@ def start_trade_stream(
     trigger: dict | None = None,
     grace: str = "0 seconds",
     corrected: bool = False,
+    totals_topic: dict | None = None,
+    counts_topic: dict | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the whole trade stream as a service: ingest, running totals and daily counts.
 
@@ -352,14 +354,16 @@ def start_trade_stream(
     checkpoint under ``out/checkpoints``, and write their updates to
     ``out/total_updates`` and ``out/count_updates``.  Pass a processing-time
     trigger for a long-running service; the caller stops the queries.
+    ``totals_topic`` and ``counts_topic`` hold the options of Kafka topics that
+    get the updates too.
     """
     ingest = f"{out}/ingest"
     queries = {"ingest": start_ingest(messages, ingest, f"{out}/checkpoints/ingest", corrected, trigger)}
     queries["totals"] = start_totals(
-        stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals", trigger
+        stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals", trigger, topic_options=totals_topic
     )
     queries["counts"] = start_daily_counts(
-        stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace, trigger
+        stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace, trigger, counts_topic
     )
     return queries
 
