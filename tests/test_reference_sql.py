@@ -3,11 +3,11 @@
 import pytest
 
 from tests.conftest import data_dir
-from tradeflow.plans import feed, files, reconcile, records, streams, updates
+from tradeflow.plans import feed, files, reconcile, records, statements, streams, updates
 from tests.compare import differences, duckdb_rows, duckdb_tables, spark_rows
 from tradeflow.plans.oracle import reference_jobs, reference_sql
 
-PLAN_MODULES = (feed, files, records, updates, streams, reconcile)
+PLAN_MODULES = (feed, files, records, updates, streams, reconcile, statements)
 
 
 def job_function(job):

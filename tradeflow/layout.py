@@ -52,6 +52,9 @@ FIELD_SPANS: dict[str, tuple[int, int]] = {name: (start, end - start + 1) for na
 #: Message raised when a guarded feed holds a missing or malformed line.
 INVALID_LINE_MESSAGE = "The input data is missing or in an invalid format"
 
+#: The topic that trade lines arrive on.
+INPUT_TOPIC = "connect-input"
+
 #: Reject reasons, in the order they are tested; a line gets the first that applies.
 REASONS: tuple[str, ...] = ("missing", "length", "number", "date")
 

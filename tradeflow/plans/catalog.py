@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.plans import feed, files, reconcile, records, streams, updates
+from tradeflow.plans import feed, files, reconcile, records, statements, streams, updates
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,10 +14,12 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data folder), by name."""
     return {
+        "account_positions": statements.account_positions,
         "client_daily_counts": feed.client_daily_counts,
         "client_daily_counts_on_time": feed.client_daily_counts_on_time,
         "client_daily_counts_records": records.client_daily_counts_records,
         "client_daily_counts_with_grace": feed.client_daily_counts_with_grace,
+        "client_fee_statement": statements.client_fee_statement,
         "client_information": feed.client_information,
         "client_key": feed.client_key,
         "client_product_key": feed.client_product_key,
@@ -25,6 +27,7 @@ def jobs() -> dict[str, Job]:
         "client_product_totals_corrected": feed.client_product_totals_corrected,
         "client_product_totals_from_files": files.client_product_totals_from_files,
         "client_product_totals_records": records.client_product_totals_records,
+        "corrected_parser_impact": statements.corrected_parser_impact,
         "counts_changelog": feed.counts_changelog,
         "counts_changelog_records": records.counts_changelog_records,
         "counts_snapshot": updates.counts_snapshot,
@@ -34,6 +37,7 @@ def jobs() -> dict[str, Job]:
         "feed_totals_csv_report": feed.feed_totals_csv_report,
         "feed_totals_json": feed.feed_totals_json,
         "hourly_report_changes": updates.hourly_report_changes,
+        "import_files_by_name": files.import_files_by_name,
         "key_by_external_number": feed.key_by_external_number,
         "late_messages_per_day": feed.late_messages_per_day,
         "line_validity": feed.line_validity,
@@ -53,6 +57,7 @@ def jobs() -> dict[str, Job]:
         "read_topic_feed": feed.read_topic_feed,
         "reconcile_daily_counts": reconcile.reconcile_daily_counts,
         "reconcile_totals": reconcile.reconcile_totals,
+        "recover_rejected_lines": statements.recover_rejected_lines,
         "redelivered_lines": feed.redelivered_lines,
         "reject_summary_by_reason": feed.reject_summary_by_reason,
         "reject_summary_per_file": files.reject_summary_per_file,
@@ -66,6 +71,7 @@ def jobs() -> dict[str, Job]:
         "stream_totals_from_records": streams.stream_totals_from_records,
         "text_files_to_records": files.text_files_to_records,
         "topic_feed_to_records": streams.topic_feed_to_records,
+        "totals_as_of": updates.totals_as_of,
         "totals_changelog": feed.totals_changelog,
         "totals_changelog_records": records.totals_changelog_records,
         "totals_csv_report": updates.totals_csv_report,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, parse
 from tradeflow.session import read_table, run_dir
+from tradeflow.sinks import file_import
 
 _FILE_RECORD = (
     "file_name",
@@ -63,3 +64,12 @@ def text_files_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = classified.withColumn("value", value).withColumn("outcome", outcome)
     classified.write.partitionBy("outcome").parquet(out)
     return spark.read.schema(classified.schema).parquet(out).where(F.col("outcome") == "record").select(*_FILE_RECORD)
+
+
+def import_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every file on its own, the latest first; return how each import moved the totals."""
+    out, lines = run_dir(spark, "import_files_by_name"), read_table(spark, data_dir, "feed_lines")
+    files = lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
+    for row in files.orderBy(F.desc("file_time"), "file_name").toLocalIterator():
+        file_import.import_file(spark, lines, row["file_name"], out)
+    return file_import.read_changes(spark, out)

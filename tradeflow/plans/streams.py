@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.layout import COUNT_UPDATE, RECORD_COLUMNS, TOTAL_UPDATE
+from tradeflow.operators import reports
 from tradeflow.operators.parse import feed_from_messages, parse_transactions
 from tradeflow.session import ANY_AGE, run_dir, table_stream_source
+from tradeflow.sinks import files as sinks
 from tradeflow.sources.topic import read_topic_stream
 from tradeflow.streaming import jobs, tables
 
@@ -163,3 +165,18 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_key string, window_start timestamp, window_end timestamp, txn_count bigint, partition int, offset bigint"
     )
     return tables.read_current_version(spark, table, schema).select(*keys, *values, "partition", "offset")
+
+
+def report_totals(spark: SparkSession, stream: str, out: str) -> DataFrame:
+    """Replace the JSON view and the CSV report of a trade stream's running totals; return both read back.
+
+    ``stream`` is the stream's output folder.  The reports hold the batches
+    finished so far, also while the stream runs.  A row per key: ``json_total``
+    and ``csv_line``, null where one of the reports lacks the key.
+    """
+    totals = jobs.totals_view(spark, f"{stream.rstrip('/')}/total_updates")
+    sinks.write_json_report(reports.totals_json(totals), f"{out}/json")
+    sinks.write_csv_report(reports.report_lines(totals), f"{out}/csv")
+    members = sinks.read_json_report(spark, f"{out}/json").withColumnRenamed("total", "json_total")
+    lines = sinks.read_csv_report(spark, f"{out}/csv").withColumnRenamed("line", "csv_line")
+    return members.join(lines, "key", "full_outer").select("key", "json_total", "csv_line")

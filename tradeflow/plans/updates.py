@@ -62,6 +62,22 @@ def totals_snapshot_incremental(spark: SparkSession, data_dir: str, cut: DataFra
     return refreshed.select("key", "total")
 
 
+def totals_as_of(spark: SparkSession, data_dir: str, cuts: dict[int, int] | None = None) -> DataFrame:
+    """The total of every key as of an earlier position in the log, to reproduce a past report exactly.
+
+    ``cuts`` maps a topic partition to the last offset that counts; partitions
+    it does not name have no part in the result.  By default each partition is
+    cut at half its greatest offset.  Later messages never change the result.
+    """
+    updates = total_updates(spark, data_dir)
+    if cuts is None:
+        half = F.floor(F.max("offset") / 2).cast("bigint")
+        coverage = updates.groupBy("partition").agg(half.alias("covered_through"))
+    else:
+        coverage = spark.createDataFrame(list(cuts.items()), "partition int, covered_through bigint")
+    return snapshots.latest_by_offset(snapshots.offsets_covered(updates, coverage), ["key"], ["total"])
+
+
 def hourly_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hourly totals report changes: report_time, key, total.
 

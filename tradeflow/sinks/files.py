@@ -89,22 +89,39 @@ def write_csv_report(lines: DataFrame, path: str, single_file: bool = False) ->
     see half a report and a failed run leaves the one before in place.
     """
     out = lines.select("line")
-    if single_file:
-        out = out.coalesce(1)
+    return _write_report(out.coalesce(1) if single_file else out, path, "\r\n")
+
+
+def _write_report(lines: DataFrame, path: str, line_end: str) -> str:
     folder = f"{path.rstrip('/')}/version={next_version(lines.sparkSession, path)}"
-    out.write.option("lineSep", "\r\n").text(folder)
+    lines.write.option("lineSep", line_end).text(folder)
     return folder
 
 
+def write_json_report(totals: DataFrame, path: str) -> str:
+    """Replace the report at ``path`` with one JSON object, as :func:`write_csv_report` does; return the folder written."""
+    return _write_report(totals.select("json"), path, "\n")
+
+
+def read_json_report(spark: SparkSession, path: str) -> DataFrame:
+    """The current JSON report at ``path`` as rows: each member's ``key`` and ``total``."""
+    report = spark.read.text(_current_report(spark, path))
+    return report.select(F.explode(F.from_json("value", "map<string,double>")).alias("key", "total"))
+
+
+def _current_report(spark: SparkSession, path: str) -> str:
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished report under {path}")
+    return f"{path.rstrip('/')}/version={version}"
+
+
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
     """The current report at ``path``: each ``key`` and its ``line``, quoted line breaks included.
 
     A part file is read as one text; its size is bounded by the number of keys.
     """
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no finished report under {path}")
-    parts = spark.read.text(f"{path.rstrip('/')}/version={version}", wholetext=True)
+    parts = spark.read.text(_current_report(spark, path), wholetext=True)
     line = F.explode(F.regexp_extract_all("value", F.lit(REPORT_LINE), F.lit(1))).alias("line")
     field = F.regexp_extract("line", r"(?s)^(.*),[^,]*$", 1)
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

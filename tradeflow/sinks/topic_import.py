@@ -29,10 +29,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.layout import TOPIC_MESSAGE
+from tradeflow.layout import INPUT_TOPIC, TOPIC_MESSAGE
 from tradeflow.streaming.tables import finished_versions, is_finished, publish_folder, write_version
 
-INPUT_TOPIC = "connect-input"
 DEFAULT_PARTITIONS = 4
 
 _POSITIONS = "file_name string, topic_partition int, last_line bigint, last_offset bigint"
