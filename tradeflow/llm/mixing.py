@@ -70,21 +70,23 @@ def _fill(batches: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, total_share: float = 1.0, most: float = 3.0, shards: int = 64, seed: int = 1,
+    docs: DataFrame, total_share: float = 1.0, most: float = 3.0, shards: int | None = None, seed: int = 1,
     weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """Decide how often the mix takes each document, and in which shards.
 
     The mix holds ``total_share`` of all words.  ``weights`` maps sources to
     weights; without it, sources in code-point order, null last, weigh 1, 2, 3,
-    1, 2, 3 and so on.  Returns a row per document: ``doc_id, text_key, source,
+    1, 2, 3 and so on.  ``shards`` is by default the session's number of shuffle
+    partitions, so that shards stay of a size that one task can sort; it changes
+    where copies lie, not which are taken.  Returns a row per document: ``doc_id, text_key, source,
     size`` (words; 0 for null), ``source_size, target`` (its source's words)
     and ``shards``, one entry per copy taken.  Equal input gives equal output.
     Only one row per source reaches the driver.  A document without words is
     dealt like the others.  An empty table gives an empty plan.
     """
     spark = docs.sparkSession
-    work = Workspace(spark, "mix")
+    work, shards = Workspace(spark, "mix"), shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = work.write(
         "sizes",
         docs.select(
