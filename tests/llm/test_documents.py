@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tradeflow.llm import minhash, mixing, packing, parsing, quality, suffixes
 from tradeflow.llm.tokens import default_tokenizer
 from tradeflow.llm.words import shingle_set, split_words
+from tradeflow.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string"
 
@@ -74,6 +75,27 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
     assert minhash.drop_near_duplicates(docs, percent).count() == len({(root(i), rows[i][0] if not len(sets[i]) else 0, rows[i][1] if not len(sets[i]) else 0) for i in range(len(rows))})
 
 
+#: The first word and the number of words of a hub's text and of three others, by falling rank; links among them; the pairs that share a bucket's hub.
+SEARCHES = {
+    "shortened copies": ([(0, 100), (0, 88), (0, 76), (0, 67)], {(0, 1), (1, 2), (2, 3)}, [(0, 1), (0, 2), (0, 3)]),
+}
+
+
+@pytest.mark.parametrize("few", [0, 256])
+def test_texts_that_share_a_hub_find_their_links(spark, monkeypatch, few):
+    monkeypatch.setattr(minhash, "FEW", few)
+    texts, compared, want = [], [], {}
+    for case, (spans, links, pairs) in SEARCHES.items():
+        name = [f"{case} {i}".encode() for i in range(len(spans))]
+        texts += [(name[i], 9 - i, " ".join(f"{case[:9].replace(' ', '')}{n}" for n in range(first, first + count))) for i, (first, count) in enumerate(spans)]
+        compared += [(name[a], name[b]) for a, b in pairs]
+        want |= {name[i]: name[min(map(min, links))] for link in links for i in link}
+    texts = spark.createDataFrame(texts, "node binary, weight long, text string").coalesce(1)
+    pairs = spark.createDataFrame(compared, "a binary, b binary").coalesce(1)
+    _, groups = minhash._linked(pairs, texts, Workspace(spark, "links"), width=1, percent=80)
+    assert {bytes(r.node): bytes(r.component) for r in groups.collect()} == want
+
+
 def test_repeated_passages_are_cut_once(docs, rows):
     passages = suffixes.repeated_passages(docs).collect()
     words = {row[0]: split_words(row[1]) for row in rows if row[0] is not None}
