@@ -78,6 +78,7 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
 #: The first word and the number of words of a hub's text and of three others, by falling rank; links among them; the pairs that share a bucket's hub.
 SEARCHES = {
     "shortened copies": ([(0, 100), (0, 88), (0, 76), (0, 67)], {(0, 1), (1, 2), (2, 3)}, [(0, 1), (0, 2), (0, 3)]),
+    "next hub compared before": ([(0, 100), (40, 100), (60, 100), (70, 100)], {(2, 3)}, [(0, 1), (0, 2), (0, 3), (1, 2)]),
 }
 
 
