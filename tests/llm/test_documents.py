@@ -80,6 +80,7 @@ SEARCHES = {
     "shortened copies": ([(0, 100), (0, 88), (0, 76), (0, 67)], {(0, 1), (1, 2), (2, 3)}, [(0, 1), (0, 2), (0, 3)]),
     "next hub compared before": ([(0, 100), (40, 100), (60, 100), (70, 100)], {(2, 3)}, [(0, 1), (0, 2), (0, 3), (1, 2)]),
     "linked before": ([(0, 100), (40, 100), (50, 100), (60, 100)], {(1, 2), (2, 3)}, [(0, 1), (0, 2), (0, 3), (1, 2)]),
+    "unlinked hubs": ([(0, 100), (40, 100), (60, 100), (70, 100)], {(2, 3)}, [(0, 1), (0, 2), (0, 3)]),
 }
 
 
