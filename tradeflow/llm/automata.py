@@ -38,6 +38,8 @@ PHRASE_RUNS = 100
 #: Words of the documents that share an automaton, on average.
 BLOCK_WORDS = 250_000
 PHRASE, COPY, DOCUMENT = 0, 1, 2
+#: Second letters of coded words, and the code of words that no phrase has.
+LETTERS, UNKNOWN = 128, "\0\0"
 
 
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -94,32 +96,47 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _two_letters(number: int) -> str:
+    """A word as a letter of one range and a letter of another.
+
+    An automaton looks through the letters that may follow one by one, so each
+    step must have few.  With ranges apart, a match starts where a word does.
+    """
+    return chr(LETTERS + 1 + number // LETTERS) + chr(1 + number % LETTERS)
+
+
 class _Automaton:
     """All runs of the phrases a block was given, each with the least document that is known to hold it."""
 
     def __init__(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.holders: dict[tuple[int, ...], int] = {}
+        self.codes: dict[bytes, str] = {}
+        self.holders: dict[str, int] = {}
         self.copies: set[tuple[int, str]] = set()
         self.compiled: ahocorasick.Automaton | None = None
 
     def add(self, phrase: bytes, doc_id: int) -> None:
-        words = [self.codes.setdefault(word, len(self.codes) + 1) for word in phrase.split()]
-        for run in zip(*(words[i:] for i in range(RUN))):
-            self.holders[run] = min(doc_id, self.holders.get(run, doc_id))
+        words = phrase.split()
+        for word in words:
+            if word not in self.codes:
+                self.codes[word] = _two_letters(len(self.codes))
+        coded = "".join(map(self.codes.__getitem__, words))
+        for at in range(0, len(coded) - 2 * RUN + 1, 2):
+            run = coded[at : at + 2 * RUN]
+            if self.holders.get(run, doc_id) >= doc_id:
+                self.holders[run] = doc_id
 
     def repeated(self, words: list[bytes], doc_id: int) -> np.ndarray:
         """Tell of each word whether a run that covers it also starts in a smaller document."""
         if self.holders:
-            self.compiled = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+            self.compiled = ahocorasick.Automaton()
             for run, holder in self.holders.items():
                 self.compiled.add_word(run, holder)
             self.compiled.make_automaton()
             self.holders = {}
         covered = np.zeros(len(words) + 1, np.int64)
         if self.compiled is not None and len(words) >= RUN:
-            codes = tuple(map(self.codes.get, words, repeat(0)))
-            ends = np.array([end for end, holder in self.compiled.iter(codes) if holder < doc_id], np.int64)
+            coded = "".join(map(self.codes.get, words, repeat(UNKNOWN)))
+            ends = np.array([end // 2 for end, holder in self.compiled.iter(coded) if holder < doc_id], np.int64)
             covered[ends + 1] -= 1
             np.add.at(covered, ends - RUN + 1, 1)
         return np.cumsum(covered[:-1]) > 0
