@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradeflow.llm.words import mix, windows
-from tradeflow.llm.wordscan import Words, byte_set, scan
+from tradeflow.llm.wordscan import Words, byte_set, passed, scan
 from tradeflow.llm.workspace import Workspace
 
 LONGEST = 4
@@ -40,7 +40,10 @@ SLOTS, CHUNK = 1 << 25, 1 << 15
 NEVER = 255
 #: Distinct phrases a task adds up before it hands them on.
 TALLY_ROWS = 4_000_000
-PARTS_OF_LANGUAGE = 64
+#: Parts of a shard; phrases are spelled from one part first.
+NAME_PARTS = 8
+#: Parts that the phrases of a language are ranked in first.
+RANK_PARTS = 64
 
 Grams = list[tuple[np.ndarray, np.ndarray]]
 
@@ -53,7 +56,7 @@ def _grams(batch: pa.RecordBatch) -> tuple[Words, Grams]:
     words = scan(batch.column("text"), GAPS, fold=True)
     tongues = np.array([xxhash.xxh3_64_intdigest(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
     tongue = tongues[words.rows] if len(words.rows) else np.empty(0, np.uint64)
-    pieces = np.searchsorted(np.flatnonzero(BREAKS[words.data]), words.starts)
+    pieces = passed(np.flatnonzero(BREAKS[words.data]), words.starts)
     grams = [(tongue, np.ones(len(tongue), bool))]
     for length in range(1, LONGEST + 1):
         count = max(len(tongue) - length + 1, 0)
@@ -62,9 +65,14 @@ def _grams(batch: pa.RecordBatch) -> tuple[Words, Grams]:
     return words, grams
 
 
+def _slots(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """What a table of slots holds for each phrase."""
+    return table[(grams & np.uint64(len(table) - 1)).view(np.int64)]
+
+
 def _since(shorter: np.ndarray, reached: np.ndarray) -> np.ndarray:
     """The scan from which phrases are counted, given those inside them that are one word shorter."""
-    scans = reached[(shorter & np.uint64(len(reached) - 1)).astype(np.int64)].astype(np.int16)
+    scans = _slots(shorter, reached).astype(np.int16)
     return np.maximum(scans[:-1], scans[1:]) + 1
 
 
@@ -123,8 +131,8 @@ def _scan_shard(reached, step: int, shards: int) -> Callable[[Iterator[pa.Record
     return count
 
 
-def _name(reached) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spell out each phrase that may have reached the threshold, once a task."""
+def _name(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spell out the phrases of wanted slots, each about once a task."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [np.empty(0, np.uint64) for _ in range(LONGEST + 1)]
@@ -133,11 +141,7 @@ def _name(reached) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
             langs = batch.column("lang").to_pylist()
             found: list[tuple[int, str, bytes]] = []
             for length, (phrases, whole) in enumerate(grams):
-                if length >= 2 and len(phrases):
-                    whole = whole & (_since(grams[length - 1][0], reached.value) <= NEVER)
-                if 1 <= length < LONGEST:
-                    whole = whole & (reached.value[(phrases & np.uint64(SLOTS - 1)).astype(np.int64)] != NEVER)
-                places = np.flatnonzero(whole)
+                places = np.flatnonzero(whole & (_slots(phrases, wanted.value) != NEVER))
                 distinct, first = np.unique(phrases[places], return_index=True)
                 fresh = ~np.isin(distinct, known[length])
                 known[length] = np.union1d(known[length] if len(known[length]) < TALLY_ROWS else distinct[:0], distinct)
@@ -151,6 +155,26 @@ def _name(reached) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     return spell
 
 
+def _spelled(texts: DataFrame, counts: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``lang`` and ``phrase`` to counted phrases.
+
+    A frequent phrase is nearly everywhere, so a small part of the documents has
+    most of them; the others are looked for only to spell what is missing there.
+    """
+    spark, missing, named = texts.sparkSession, counts, []
+    first = F.col("part") % NAME_PARTS == 0
+    for turn, some in enumerate((first, ~first)):
+        wanted = np.full(SLOTS, NEVER, np.uint8)
+        _mark(wanted, missing, turn)
+        names = texts.where(some).select("lang", "text").mapInArrow(
+            _name(spark.sparkContext.broadcast(wanted)), "gram long, lang string, phrase binary"
+        )
+        names = names.groupBy("gram").agg(F.min("lang").alias("lang"), F.min("phrase").cast("string").alias("phrase"))
+        named.append(work.write(f"named_{turn}", missing.join(names, "gram").select("lang", "phrase", "length", "n", "gram")))
+        missing = missing.join(named[turn], "gram", "left_anti")
+    return named[0].unionByName(named[1]).drop("gram")
+
+
 def _pack(slots: pd.DataFrame) -> pd.DataFrame:
     bits = np.zeros(CHUNK, bool)
     bits[slots["slot"].to_numpy() % CHUNK] = True
@@ -188,13 +212,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS) ->
     texts = docs.where("text IS NOT NULL").select(
         F.coalesce("lang", F.lit("und")).alias("lang"),
         F.concat("text", F.lit("\n")).alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(shards * NAME_PARTS)).alias("part"),
     )
     reached = np.full(SLOTS, NEVER, np.uint8)
     totals, step, last = None, 0, -1
     while step <= last + shards:  # what joined after the last change has had its full round
         sent = spark.sparkContext.broadcast(reached)
-        counted = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
+        counted = texts.where(F.col("part").between(step % shards * NAME_PARTS, (step % shards + 1) * NAME_PARTS - 1)).select("lang", "text").mapInArrow(
             _scan_shard(sent, step, shards), "length byte, gram long, since int, n long"
         )
         merged = (counted if totals is None else totals.union(counted)).groupBy("length", "gram")
@@ -206,11 +230,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS) ->
             last = step
         sent.destroy()
         step += 1
-    names = texts.select("lang", "text").mapInArrow(
-        _name(spark.sparkContext.broadcast(reached)), "gram long, lang string, phrase binary"
-    )
-    named = totals.join(names, "gram").groupBy("length", "gram", "n").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    return work.write("phrases", named.select("lang", F.col("phrase").cast("string").alias("phrase"), "length", "n"))
+    return _spelled(texts, totals, work)
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, shards: int = SHARDS) -> DataFrame:
@@ -247,7 +267,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
 
     ranked = open_phrases.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS_OF_LANGUAGE))  # a large language is ranked in parts first
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))  # a large language is ranked in parts first
     ranked = ranked.withColumn("part", part)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)

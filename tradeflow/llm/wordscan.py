@@ -100,4 +100,9 @@ def scan(texts: pa.Array, gaps: np.ndarray = WHITE, fold: bool = False) -> Words
         nothing = np.empty(0, np.int64)
         return Words(nothing.view(np.uint64), nothing, nothing, nothing, data)
     hashes, starts, ends = (np.concatenate(parts) for parts in zip(*found))
-    return Words(hashes, starts, ends, np.searchsorted(offsets, starts, "right") - 1, data)
+    return Words(hashes, starts, ends, passed(offsets[1:], starts), data)
+
+
+def passed(marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each word, how many of the ascending ``marks`` lie at its start or before."""
+    return np.cumsum(np.bincount(np.searchsorted(starts, marks), minlength=len(starts) + 1)[: len(starts)])
