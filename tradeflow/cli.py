@@ -57,9 +57,9 @@ def report_stream(spark: SparkSession, job: str, stream: str, output: str, mode:
     """Write the current totals of a trade stream's output folder as JSON or as a CSV report."""
     from tradeflow.operators import reports
     from tradeflow.sinks.files import write_csv_report
-    from tradeflow.streaming.jobs import totals_view
+    from tradeflow.streaming.jobs import totals_in_state
 
-    totals = totals_view(spark, f"{stream.rstrip('/')}/total_updates")
+    totals = totals_in_state(spark, f"{stream.rstrip('/')}/checkpoints/totals")
     if job == "stream_totals_json":
         reports.totals_json(totals).write.mode(mode).text(output)
     else:

@@ -17,7 +17,7 @@ INT32_MAX = 2**31 - 1
 _LENIENT_FIELD = r"^[\x00-\x20]*(-?[0-9][0-9,]*)"
 #: A strict integer in an untrimmed field: an optional minus and digits only,
 #: between characters up to U+0020.
-_STRICT_FIELD = r"^[\x00-\x20]*-?[0-9]+[\x00-\x20]*$"
+_STRICT_FIELD = r"^[\x00-\x20]*-?[0-9]+[\x00-\x20]*\z"
 
 
 def trimmed(col: Column | str) -> Column:

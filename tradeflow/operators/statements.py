@@ -66,7 +66,7 @@ def fee_statement(feed: DataFrame) -> DataFrame:
         F.trunc(calendar_expiry(field("transaction_date")), "month").alias("month"),
         F.inline(fees),
     )
-    readable = F.col("amount").rlike("^[0-9]+$") & F.col("code").isin("D", "C")
+    readable = F.col("amount").rlike(r"^[0-9]+\z") & F.col("code").isin("D", "C")
     amount = F.when(readable, F.col("amount").try_cast("bigint"))
     return charged.groupBy("client_number", "month", "fee", "currency").agg(
         F.coalesce(F.sum(F.when(F.col("code") == "D", amount)), F.lit(0)).alias("debit"),

@@ -12,7 +12,7 @@ from tradeflow.operators.parse import feed_from_messages, parse_transactions
 from tradeflow.session import ANY_AGE, run_dir, table_stream_source
 from tradeflow.sinks import files as sinks
 from tradeflow.sources.topic import read_topic_stream
-from tradeflow.streaming import jobs, tables
+from tradeflow.streaming import jobs, keyed, tables
 
 _POSITIONED_RECORD = ("partition", "offset", "timestamp", *RECORD_COLUMNS)
 
@@ -141,7 +141,7 @@ def trade_stream_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = run_dir(spark, "trade_stream_all_outputs")
     jobs.run_trade_stream_once(spark, topic_stream(spark, data_dir), root)
-    return jobs.totals_view(spark, f"{root}/total_updates")
+    return jobs.totals_in_state(spark, f"{root}/checkpoints/totals")
 
 
 def merge_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +149,9 @@ def merge_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "merge_total_updates")
     table = f"{root}/totals"
     updates = _log_stream(spark, data_dir, "total_updates", TOTAL_UPDATE)
-    jobs.run(jobs.start_upsert(updates, table, f"{root}/checkpoints/merge", ["key"], ["total"]))
-    merged = tables.read_current_version(spark, table, "key string, total double, partition int, offset bigint")
+    part = keyed.key_part(["key"])
+    jobs.run(keyed.start_merge(updates, table, f"{root}/checkpoints/merge", ["key"], ["total"], part))
+    merged = keyed.read_keyed(spark, table, "key string, total double, partition int, offset bigint, part int")
     return merged.select("key", "total", "partition", "offset")
 
 
@@ -160,11 +161,12 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{root}/counts"
     updates = _log_stream(spark, data_dir, "count_updates", COUNT_UPDATE)
     keys, values = ["client_key", "window_start"], ["window_end", "txn_count"]
-    jobs.run(jobs.start_upsert(updates, table, f"{root}/checkpoints/merge", keys, values))
+    jobs.run(keyed.start_merge(updates, table, f"{root}/checkpoints/merge", keys, values, keyed.day_part("window_start")))
     schema = (
-        "client_key string, window_start timestamp, window_end timestamp, txn_count bigint, partition int, offset bigint"
+        "client_key string, window_start timestamp, window_end timestamp, txn_count bigint, "
+        "partition int, offset bigint, part date"
     )
-    return tables.read_current_version(spark, table, schema).select(*keys, *values, "partition", "offset")
+    return keyed.read_keyed(spark, table, schema).select(*keys, *values, "partition", "offset")
 
 
 def report_totals(spark: SparkSession, stream: str, out: str) -> DataFrame:
@@ -174,7 +176,7 @@ def report_totals(spark: SparkSession, stream: str, out: str) -> DataFrame:
     finished so far, also while the stream runs.  A row per key: ``json_total``
     and ``csv_line``, null where one of the reports lacks the key.
     """
-    totals = jobs.totals_view(spark, f"{stream.rstrip('/')}/total_updates")
+    totals = jobs.totals_in_state(spark, f"{stream.rstrip('/')}/checkpoints/totals")
     sinks.write_json_report(reports.totals_json(totals), f"{out}/json")
     sinks.write_csv_report(reports.report_lines(totals), f"{out}/csv")
     members = sinks.read_json_report(spark, f"{out}/json").withColumnRenamed("total", "json_total")

@@ -140,6 +140,7 @@ def start_totals(
     trigger: dict | None = None,
     metrics_name: str | None = "total_updates",
     topic_options: dict | None = None,
+    carried_over: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the net quantity per client and product group current from a record stream.
 
@@ -149,9 +150,14 @@ def start_totals(
     each batch's progress reports the count and the smallest and largest
     total of its updates.  With ``topic_options`` the updates are also sent
     to a Kafka topic (see ``tradeflow.sinks.files.publish_to_topic``).
+    ``carried_over``, a stream of ``key, total``, starts the totals from those
+    that another job saved (see :func:`saved_totals_stream`).
     """
     keyed = parse.with_client_product_key(records.select("clientInformation", "productInformation", "transactionAmount"))
-    totals = keyed.groupBy("key").agg(F.sum("transactionAmount").alias("total"))
+    amounts = keyed.select("key", "transactionAmount")
+    if carried_over is not None:
+        amounts = amounts.union(carried_over.select("key", "total"))
+    totals = amounts.groupBy("key").agg(F.sum("transactionAmount").alias("total"))
     if metrics_name:
         totals = observe_updates(totals, metrics_name)
 
@@ -225,6 +231,41 @@ def totals_view(spark: SparkSession, updates: str) -> DataFrame:
     return tables.latest_per_key(batches, ["key"], ["total"])
 
 
+def totals_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current totals as the totals stream itself holds them, read from its checkpoint.
+
+    The state has one row per key as of the last finished batch, so no update
+    is read, however many batches there were; also works while the stream runs.
+    """
+    if not tables.has_files(spark, f"{checkpoint.rstrip('/')}/commits"):
+        return spark.createDataFrame([], TOTAL_UPDATE_ROWS)
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.key").alias("key"), F.col("value.sum").alias("total"))
+
+
+def save_totals(spark: SparkSession, checkpoint: str, folder: str) -> None:
+    """Save the totals that a stopped totals stream holds, for a new job to start from."""
+    totals_in_state(spark, checkpoint).write.parquet(folder)
+
+
+def saved_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved totals as a stream, whose checkpoint makes sure that they enter the new job once."""
+    return spark.readStream.options(**ANY_AGE).schema(TOTAL_UPDATE_ROWS).parquet(folder)
+
+
+def after_offsets(messages: DataFrame, covered: dict[int, int]) -> DataFrame:
+    """Messages after the offsets that a saved result covers, per topic partition.
+
+    The offsets are literals, so the scan skips files and row groups of covered messages.
+    """
+    if not covered:
+        return messages
+    later = ~F.col("partition").isin(list(covered))
+    for partition, offset in covered.items():
+        later = later | ((F.col("partition") == partition) & (F.col("offset") > offset))
+    return messages.where(later)
+
+
 def counts_view(spark: SparkSession, updates: str) -> DataFrame:
     """The current daily counts: each client day's count from the latest batch that changed it."""
     batches = tables.read_batches(spark, updates, schema=COUNT_UPDATE_ROWS)

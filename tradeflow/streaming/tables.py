@@ -39,9 +39,12 @@ def _is_finished(spark: SparkSession, path: str, prefix: str, number: int) -> bo
     return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}={number}/_SUCCESS"))
 
 
-def _finished(spark: SparkSession, path: str, prefix: str, before: int | None = None) -> list[int]:
-    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` whose write completed, ascending."""
-    return sorted(n for n in _numbered(spark, path, prefix, before) if _is_finished(spark, path, prefix, n))
+def _finished(spark: SparkSession, path: str, prefix: str, before: int | None = None, after: int = -1) -> list[int]:
+    """Numbers ``n`` of the folders ``<prefix>=<n>`` under ``path`` whose write completed, ascending.
+
+    Only folders after ``after`` are looked into.
+    """
+    return sorted(n for n in _numbered(spark, path, prefix, before) if n > after and _is_finished(spark, path, prefix, n))
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
@@ -72,6 +75,24 @@ def publish_folder(spark: SparkSession, written: str, folder: str) -> None:
         raise OSError(f"could not move {written} to {folder}")
 
 
+def has_folders(spark: SparkSession, path: str, prefix: str) -> bool:
+    """Whether ``path`` holds any folder ``<prefix>=<value>``."""
+    fs, root = _filesystem(spark, path)
+    return fs.exists(root) and any(s.getPath().getName().startswith(f"{prefix}=") for s in fs.listStatus(root))
+
+
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and is not empty."""
+    fs, path = _filesystem(spark, folder)
+    return fs.exists(path) and len(fs.listStatus(path)) > 0
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, path = _filesystem(spark, folder)
+    fs.delete(path, True)
+
+
 def remove_version(spark: SparkSession, path: str, version: int) -> None:
     """Delete one version folder of a copy-on-write table."""
     fs, _ = _filesystem(spark, f"{path.rstrip('/')}/version={version}")
@@ -84,9 +105,14 @@ def finished_versions(spark: SparkSession, path: str, before: int | None = None)
     return _finished(spark, path, "version", before)
 
 
-def finished_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids under ``path`` whose write completed, ascending."""
-    return _finished(spark, path, "batch_id")
+def finished_batches(spark: SparkSession, path: str, after: int = -1) -> list[int]:
+    """Batch ids under ``path`` greater than ``after`` whose write completed, ascending."""
+    return _finished(spark, path, "batch_id", after=after)
+
+
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """The greatest batch id under ``path`` whose write completed, or -1; looks at the newest first."""
+    return next((n for n in _numbered(spark, path, "batch_id") if _is_finished(spark, path, "batch_id", n)), -1)
 
 
 def read_current_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -120,7 +146,7 @@ def read_batches(spark: SparkSession, path: str, after: int = -1, schema: str |
     has finished (a stream over empty input), the result is empty with the
     given ``schema`` of the rows (``batch_id`` is added).
     """
-    batches = [b for b in finished_batches(spark, path) if b > after]
+    batches = finished_batches(spark, path, after)
     root = path.rstrip("/")
     if not batches:
         if schema is None:
@@ -152,8 +178,8 @@ def refresh_view(
     saved = [] if newest_saved is None else [newest_saved]
     last = saved[-1] if saved else -1
     fresh = read_batches(spark, updates, after=last, schema=schema).select(*keys, *values, "batch_id")
-    newest = finished_batches(spark, updates)
-    if not newest or newest[-1] <= last:
+    newest = finished_batches(spark, updates, after=last)
+    if not newest:
         if saved:
             return spark.read.parquet(f"{views.rstrip('/')}/version={last}").select(*keys, *values)
         return fresh.select(*keys, *values)
