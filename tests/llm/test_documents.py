@@ -196,3 +196,30 @@ def test_empty_tables(empty):
     assert mixing.mix(empty).count() == 0
     model = quality.fit(empty, empty.select("doc_id", F.lit(1).alias("quality")))
     assert empty.select(quality.quality_score(model, F.col("text"))).count() == 0
+
+
+def test_every_repeated_run_is_listed_in_all_texts_but_one(spark):
+    """Groups of three texts whose passages overlap in part, so that no one text has all that the others share."""
+    rng, rows = random.Random(21), []
+    for group in range(120):
+        first, second, third = (sentence(rng, n, 100_000) for n in (45, 10, 20))
+        before, after = (first, second + sentence(rng, 30, 100_000)) if group % 2 else (second[::-1] + first, sentence(rng, 30, 100_000))
+        shared = before + after[: 10 if group % 2 else 0]
+        x = sentence(rng, 60 + rng.randrange(9), 100_000) + shared + sentence(rng, 50, 100_000)
+        near = third + shared if group % 2 else shared + third
+        y = sentence(rng, 70 + rng.randrange(9), 100_000) + near + sentence(rng, 60, 100_000)
+        z = sentence(rng, 5, 100_000) + (third + first if group % 2 else first + third) + sentence(rng, 6, 100_000)
+        rows += [(3 * group + i, " ".join(text)) for i, text in enumerate((x, y, z))]
+    listed = defaultdict(set)
+    for r in suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        listed[r.doc_id].update(range(r.start, r.start + r.length))
+    holders = defaultdict(list)
+    for doc_id, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            holders[tuple(words[at : at + 50])].append((doc_id, at))
+    repeated = [places for places in holders.values() if len(places) > 1]
+    assert len(repeated) > 120
+    for places in repeated:
+        uncovered = [doc_id for doc_id, at in places if not listed[doc_id].issuperset(range(at, at + 50))]
+        assert len(uncovered) <= 1

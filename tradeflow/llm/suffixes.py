@@ -6,8 +6,8 @@ depends on content alone, so a passage of fifty words has a kept suffix at the
 same place wherever it occurs, with at least thirty of its words to the right.
 Suffixes that agree in thirty words are neighbours in suffix order; each is
 matched with the first of its neighbours, and the match is extended word by
-word to the left and right over the texts themselves.  Suffixes whose match
-with the first is too short are grouped again by longer contexts.
+word to the left and right over the texts themselves.  Suffixes that may share
+more with each other than with the first are grouped again by longer contexts.
 
 Of all texts with a passage the shortest one keeps it.  So what a very common
 passage sends to its many partners is always the smallest text that has it.
@@ -104,25 +104,24 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Passages, and suffixes whose match was too short under the keys by which they may still match each other.
+    """Passages, and for every suffix the keys by which it may still match others of its neighbours.
 
-    Two suffixes that share a passage but only a shorter match with the first
-    of their neighbours agree in how far that match reaches and in the next
-    word, to the left or to the right; each gets a key for either side.
+    Where a passage that two suffixes share goes on beyond their matches with the
+    first of their neighbours, both matches end at the same place and before the
+    same word, to the left or to the right.  Each suffix gets a key for either
+    side, however long its own match was.
     """
     for batch in in_turn(batches):
         rows = []
         for row in batch.itertuples(index=False):
-            text, other, reached = word_hashes(row.text), word_hashes(row.other_text), {}
+            text, other, matches = word_hashes(row.text), word_hashes(row.other_text), {}
             for hit in sorted(row.hits, key=lambda hit: hit["place"]):
                 place, shift = hit["place"], hit["place"] - hit["other_place"]
-                if reached.get(shift, -1) > place:
-                    continue
-                start, end = extend(text, other, place, shift)
-                if end - start >= PASSAGE:
-                    reached[shift] = end
-                    rows.append((row.text_key, start, end - start, row.other_key, start - shift, None, None))
-                    continue
+                start, end = matches.get(shift, (0, 0))
+                if end <= place:
+                    start, end = matches[shift] = extend(text, other, place, shift)
+                    if end - start >= PASSAGE:
+                        rows.append((row.text_key, start, end - start, row.other_key, start - shift, None, None))
                 for side, reach, word in (("left", place - start, start - 1), ("right", end - place, end)):
                     if 0 <= word < len(text):
                         key = xxhash.xxh3_64_intdigest(f"{hit['key']} {side} {reach} {text[word]}") - 2**63
