@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from tradeflow.llm.words import mix, windows
 from tradeflow.llm.wordscan import Words, byte_set, passed, scan
-from tradeflow.llm.workspace import Workspace
+from tradeflow.llm.workspace import Workspace, in_turn
 
 LONGEST = 4
 #: Bytes that end a piece of text, and those that separate words.
@@ -39,7 +39,7 @@ SHARDS = 2
 SLOTS, CHUNK = 1 << 25, 1 << 15
 NEVER = 255
 #: Distinct phrases a task adds up before it hands them on.
-TALLY_ROWS = 4_000_000
+TALLY_ROWS = 2_000_000
 #: Parts of a shard; phrases are spelled from one part first.
 NAME_PARTS = 8
 #: Parts that the phrases of a language are ranked in first.
@@ -111,7 +111,7 @@ def _scan_shard(reached, step: int, shards: int) -> Callable[[Iterator[pa.Record
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [_Tally() for _ in range(LONGEST + 1)]
-        for batch in batches:
+        for batch in in_turn(batches):
             _, grams = _grams(batch)
             for length, (found, whole) in enumerate(grams):
                 since = None
@@ -136,7 +136,7 @@ def _name(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [np.empty(0, np.uint64) for _ in range(LONGEST + 1)]
-        for batch in batches:
+        for batch in in_turn(batches):
             words, grams = _grams(batch)
             langs = batch.column("lang").to_pylist()
             found: list[tuple[int, str, bytes]] = []
