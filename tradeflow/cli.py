@@ -7,7 +7,9 @@
 
 ``serve`` runs the trade stream as a service over a topic folder: ingest,
 running totals and daily counts, each with its own checkpoint under the
-output folder.  With ``--once`` it processes what has arrived and stops.
+output folder.  With ``--once`` it processes what has arrived and stops.  With
+``--kafka SERVERS`` the topic is one of a Kafka cluster, given by its name; Spark's
+Kafka connector must then be on the classpath.
 ``stream_totals_json`` and ``stream_totals_csv`` report the current totals of
 such an output folder, also while the service runs: one JSON object of key to
 total, or a CSV report that replaces the one before.
@@ -37,18 +39,21 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--trigger", default="1 minute", help="serve: processing-time trigger interval")
     parser.add_argument("--once", action="store_true", help="serve: process what has arrived, then stop")
+    parser.add_argument("--kafka", metavar="SERVERS", help="serve: read the topic of this name from these Kafka servers")
     return parser.parse_args(argv)
 
 
-def serve(spark: SparkSession, topic: str, out: str, trigger: str, once: bool) -> int:
-    """Run the trade stream over a topic folder until it stops (or once, with ``once``)."""
-    from tradeflow.sources.topic import read_topic_stream
+def serve(spark: SparkSession, topic: str, out: str, trigger: str, once: bool, kafka: str | None = None) -> int:
+    """Run the trade stream over a topic folder or a Kafka topic until it stops (or once, with ``once``)."""
+    from tradeflow.sources import topic as source
     from tradeflow.streaming import jobs
 
+    kind = {"fmt": "kafka", "options": {"kafka.bootstrap.servers": kafka, "subscribe": topic}} if kafka else {}
+    messages = source.read_topic_stream(spark, topic, **kind)
     if once:
-        jobs.run_trade_stream_once(spark, read_topic_stream(spark, topic), out)
+        jobs.run_trade_stream_once(spark, messages, out)
         return 0
-    jobs.start_trade_stream(spark, read_topic_stream(spark, topic), out, trigger={"processingTime": trigger})
+    jobs.start_trade_stream(spark, messages, out, trigger={"processingTime": trigger})
     spark.streams.awaitAnyTermination()
     return 0
 
@@ -79,7 +84,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     if args.job == "serve" and args.data_dir and args.output:
         session = spark or SparkSession.builder.appName("tradeflow serve").getOrCreate()
-        return serve(session, args.data_dir, args.output, args.trigger, args.once)
+        return serve(session, args.data_dir, args.output, args.trigger, args.once, args.kafka)
     if args.job in STREAM_REPORTS and args.data_dir and args.output:
         session = spark or SparkSession.builder.appName(f"tradeflow {args.job}").getOrCreate()
         return report_stream(session, args.job, args.data_dir, args.output, args.mode)

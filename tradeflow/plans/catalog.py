@@ -51,6 +51,7 @@ def jobs() -> dict[str, Job]:
         "product_information": feed.product_information,
         "product_information_corrected": feed.product_information_corrected,
         "publish_count_updates": streams.publish_count_updates,
+        "publish_record_messages": feed.publish_record_messages,
         "publish_total_updates": streams.publish_total_updates,
         "quarantine_bad_lines": feed.quarantine_bad_lines,
         "read_feed_lines": files.read_feed_lines,

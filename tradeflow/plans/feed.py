@@ -11,6 +11,7 @@ from tradeflow.operators import aggregates, changelog, lateness, parse, reports
 from tradeflow.operators.parse import field
 from tradeflow.session import read_table, report_dir, run_dir, stage
 from tradeflow.sinks import files as sinks
+from tradeflow.sinks.record_topic import record_messages
 
 #: Grace period of the daily counts that accept late messages, in seconds (6 hours).
 DEFAULT_GRACE_SECONDS = 6 * 3600
@@ -270,3 +271,11 @@ def write_records_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'write_records_avro')}/records"
     sinks.write_records_avro(parse.key_by_external_number(records(spark, data_dir)), path)
     return sinks.read_records_avro(spark, path)
+
+
+def publish_record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every parsed record as a message for the record topic, Avro bytes keyed by external number; return the messages."""
+    messages = record_messages(records(spark, data_dir))
+    path = f"{run_dir(spark, 'publish_record_messages')}/messages"
+    messages.write.parquet(path)
+    return spark.read.schema(messages.schema).parquet(path)
