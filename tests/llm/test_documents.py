@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradeflow.llm import minhash, mixing, packing, parsing, quality, suffixes
-from tradeflow.llm.tokens import default_tokenizer
+from tradeflow.llm.tokens import default_tokenizer, encoder
 from tradeflow.llm.words import shingle_set, split_words
 from tradeflow.llm.workspace import Workspace
 
@@ -223,3 +223,9 @@ def test_every_repeated_run_is_listed_in_all_texts_but_one(spark):
     for places in repeated:
         uncovered = [doc_id for doc_id, at in places if not listed[doc_id].issuperset(range(at, at + 50))]
         assert len(uncovered) <= 1
+
+
+@pytest.mark.parametrize("text", ["<|endoftext|>", "end <|endoftext|> <|endoftext|>next", "<|endoftext", "", "a\u0085b  é\n\n", "<|ENDOFTEXT|> x"])
+def test_ids_are_those_of_the_tokenizers_library(text):
+    library = Tokenizer.from_file(default_tokenizer())
+    assert encoder(default_tokenizer())(text).tolist() == library.encode(text, add_special_tokens=False).ids

@@ -30,7 +30,7 @@ def _byte_of_letter() -> dict[str, int]:
 
 @functools.lru_cache(maxsize=4)
 def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids; strings of special tokens are ordinary text.
+    """A function from a text to its ids; a special token's string gets that token's id, as the library gives it.
 
     Plain byte-level vocabularies run on the faster of the two installed
     engines, which gives the same ids; any other file runs on its own library.
@@ -39,14 +39,13 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
         spec = json.load(file)
     split = spec["pre_tokenizer"] or {}
     if spec["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]:
-        letters, special = _byte_of_letter(), {token["content"] for token in spec["added_tokens"]}
+        letters, special = _byte_of_letter(), {token["content"]: token["id"] for token in spec["added_tokens"]}
         ranks = {
             bytes(letters[letter] for letter in token): rank
             for token, rank in spec["model"]["vocab"].items()
             if token not in special
         }
-        fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: np.array(fast.encode_ordinary(text), dtype="<u4")
+        fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        return lambda text: np.array(fast.encode(text, allowed_special="all"), dtype="<u4")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
