@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+from datetime import UTC, datetime
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -26,6 +28,24 @@ def test_archive_round_trip(spark):
         assert record.payload is None if original != page_id else bytes(record.payload) == payload
 
 
+def test_archive_dates_are_utc_in_any_session(spark):
+    work, zone = Workspace(spark, "test"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        before = datetime.now(UTC).replace(microsecond=0)
+        warc.write_archive(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), f"{work.path}/a", work)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    (date,) = [r.value[11:31] for r in spark.read.text(f"{work.path}/a").collect() if r.value.startswith("WARC-Date: ")]
+    assert before <= datetime.strptime(date, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
+def test_revisits_get_the_size_of_their_payload(spark):
+    rows = [(1, "revisit", 2, "D", None), (2, "response", None, "D", 5), (3, "response", None, "E", 0), (3, "response", None, "E", 0)]
+    headers = spark.createDataFrame(rows, "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long")
+    assert sorted((r.page_id, r.payload_bytes) for r in warc.resolve_revisits(headers).collect()) == [(1, 5), (2, 5), (3, 0), (3, 0)]
+
+
 def test_main_text_leaves_other_regions_out():
     page = """<html><head><title>T</title></head><body><header>H</header><div id="cookie-notice">c</div>
       <article class=post><header><h1>Title &amp;c</h1></header><p>a  b<b>c</b><i>d</i><p>e &lt;x&gt;<br>f
@@ -43,11 +63,54 @@ def test_wrapper_finds_fixed_texts_of_a_host(spark):
     assert got[3] == "first 3 second 3" and got[9] == ""
 
 
-def test_wrappers_align_and_fold():
-    one = wrappers.page_wrapper("<ul><li>a</li><li>b</li><li>c</li></ul><p>x</p>")
-    two = wrappers.page_wrapper("<ul><li>a</li></ul><h1>n</h1><p>x</p>")
-    assert [token[3] for token in one] == [True, False]
-    assert [(token[0], token[2]) for token in wrappers.align(one, two)] == [("ul/li", False), ("h1", True), ("p", False)]
+def host_slots(*pages):
+    """What the wrapper of a host with these pages knows."""
+    return wrappers.story_slots(reduce(wrappers.align, (wrappers.page_wrapper(list(wrappers.page_texts(page))) for page in pages)))
+
+
+def test_wrappers_align():
+    one = wrappers.page_wrapper(list(wrappers.page_texts("<ul><li>a</li><li>b</li></ul><p>x</p>")))
+    two = wrappers.page_wrapper(list(wrappers.page_texts("<ul><li>a</li></ul><h1>n</h1><p>x</p>")))
+    both = [(token.place, token.key is None, token.optional) for token in wrappers.align(one, two)]
+    assert both == [("/li", True, False), ("/h1", False, True), ("/p", False, False)]
+
+
+def test_wrapper_does_not_grow_with_pages():
+    random = np.random.default_rng(3)
+    tags = "div section ul p h2 table".split()
+    sizes, wrapper = [], []
+    for page in range(600):
+        layout = "".join(f"<{tag}><p>{page}</p>" + f"</{tag}>" * int(random.integers(2)) for tag in random.choice(tags, 30))
+        wrapper = wrappers.align(wrapper, wrappers.page_wrapper(list(wrappers.page_texts(layout))))
+        sizes.append(len(wrapper))
+    assert sizes[-1] == sizes[99] <= len(tags)
+
+
+def test_comments_and_teasers_are_no_story():
+    page = """<main><article><h1>T{0}</h1><p class="social">Social {0}.</p><p class="reply">He replied {0}.</p></article>
+      <article class="comment"><p>{1}</p></article><article><p>More: {0}</p></article><section class="comments"><article><p>{1}</p></article></section></main>"""
+    pages = [page.format(i, f"A reader's long comment number {i}. " * 9) for i in range(3)]
+    for known in (None, host_slots(*pages[:1]), host_slots(*pages[:2]), host_slots(*pages)):
+        assert wrappers.main_text(pages[2], known) == "T2 Social 2. He replied 2."
+
+
+def test_wrapper_decides_where_the_story_is():
+    page = "<div class=top><p>We are the {} of the whole valley, since the year of the great flood</p></div><div class=text><p>Story {}</p><p>Same end</p></div><div class=end><p>Imprint</p></div>"
+    pages = [page.format("paper", i) for i in range(3)]
+    assert wrappers.main_text(pages[1], host_slots(*pages)) == "Story 1 Same end"
+    assert wrappers.main_text(pages[1]).startswith("We are")  # one page does not show what changes
+    teasers = "<article>Tease {0}</article><article>Tease {0}{0}</article><div class=text><p>The story itself, told at length {0}</p></div>"
+    pages = [teasers.format(i) for i in range(3)]
+    assert wrappers.main_text(pages[1], host_slots(*pages)) == "The story itself, told at length 1"
+
+
+def test_long_and_repeated_pages(spark):
+    words = " ".join(str(i) for i in range(200_000))
+    rows = [(1, "http://h/1", f"<nav>n</nav><article><p>{words}</p></article>")] + [(2, "http://h/2", "<article>b</article>")] * 2 + [(3, None, "<nav>n</nav>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = wrappers.extract_text(table).orderBy("page_id").collect()
+    assert [r.text for r in got] == [words, "b", "b", ""] and got[0].n_chars == len(words)
+    assert wrappers.extract_text(table.limit(0)).count() == 0
 
 
 def test_layouts_become_one_format(spark):

@@ -1,8 +1,10 @@
 """Web archives without repeated payloads.
 
-Pages become WARC records.  Only their headers are shuffled, by payload
-digest: of equal payloads one record stays a full ``response``, and the others
-are written anew as ``revisit`` records that name it and carry no payload.
+Pages become WARC records.  Headers alone are shuffled by payload digest to
+settle which of equal payloads stays a full ``response``; the others are written
+anew as ``revisit`` records that name it and carry no payload.  Where repeated
+digests are too many to broadcast, joining them to the pages moves each payload
+once.
 Reading an archive back joins each revisit to its response.
 
 Spark's text writer makes the files: a WARC record ends with two line breaks,
@@ -15,6 +17,7 @@ that line, which no payload can hold by chance.
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +79,7 @@ def write_archive(
         F.lit(_opening(run)),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", page(F.col("id"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         F.coalesce(line("WARC-Target-URI", url), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", page(F.col("original"))), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
