@@ -34,7 +34,7 @@ from tradeflow.sinks.files import publish_to_topic
 from tradeflow.session import ANY_AGE
 from tradeflow.sources.files import number_lines, with_row_ids
 from tradeflow.streaming import tables
-from tradeflow.streaming.observe import observe_updates
+from tradeflow.streaming.observe import MetricsKeeper, observe_updates, stored_metrics
 
 RECORD_OUTCOME = "record"
 DEAD_LETTER_OUTCOME = "dead_letter"
@@ -214,15 +214,19 @@ def written_batch(batch: DataFrame, updates: str, batch_id: int) -> DataFrame:
     return batch.sparkSession.read.parquet(f"{updates.rstrip('/')}/batch_id={batch_id}")
 
 
-def update_metrics(spark: SparkSession, updates: str) -> DataFrame:
+def update_metrics(spark: SparkSession, updates: str, stored: str | None = None) -> DataFrame:
     """Per micro-batch that wrote total updates: batch_id, updates, min_total, max_total.
 
     Computed from the update folders, so the metrics cover every batch ever
-    written, over all restarts of the stream.
+    written, over all restarts of the stream.  With ``stored``, the folder of a
+    ``MetricsKeeper``, only batches whose metrics it lacks are read.
     """
-    return tables.read_batches(spark, updates, schema=TOTAL_UPDATE_ROWS).groupBy("batch_id").agg(
+    known = tables.batch_ids(spark, stored) if stored else set()
+    batches = tables.read_batches(spark, updates, schema=TOTAL_UPDATE_ROWS, batches=tables.unread_batches(spark, updates, known))
+    computed = batches.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("updates"), F.min("total").alias("min_total"), F.max("total").alias("max_total")
     )
+    return computed.unionByName(stored_metrics(spark, stored)) if stored else computed
 
 
 def totals_view(spark: SparkSession, updates: str) -> DataFrame:
@@ -266,10 +270,16 @@ def after_offsets(messages: DataFrame, covered: dict[int, int]) -> DataFrame:
     return messages.where(later)
 
 
-def counts_view(spark: SparkSession, updates: str) -> DataFrame:
-    """The current daily counts: each client day's count from the latest batch that changed it."""
-    batches = tables.read_batches(spark, updates, schema=COUNT_UPDATE_ROWS)
-    return tables.latest_per_key(batches, ["client_key", "window_start"], ["window_end", "txn_count"])
+def counts_view(spark: SparkSession, updates: str, saved: str | None = None) -> DataFrame:
+    """The current daily counts: each client day's count from the latest batch that changed it.
+
+    With ``saved``, a folder for earlier views, only batches newer than the
+    last view there are read, and the new view is saved in turn.
+    """
+    keys, values = ["client_key", "window_start"], ["window_end", "txn_count"]
+    if saved:
+        return tables.refresh_view(spark, updates, saved, keys, values, COUNT_UPDATE_ROWS)
+    return tables.latest_per_key(tables.read_batches(spark, updates, schema=COUNT_UPDATE_ROWS), keys, values)
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str, keys: list[str], values: list[str]) -> None:
@@ -396,12 +406,15 @@ def start_trade_stream(
     ``out/total_updates`` and ``out/count_updates``.  Pass a processing-time
     trigger for a long-running service; the caller stops the queries.
     ``totals_topic`` and ``counts_topic`` hold the options of Kafka topics that
-    get the updates too.
+    get the updates too.  The metrics of each batch of totals are kept in
+    ``out/total_metrics`` (see :func:`update_metrics`).
     """
     ingest = f"{out}/ingest"
+    metrics = f"total_updates of {out}"  # a session may run several streams, each with its own metrics
+    spark.streams.addListener(MetricsKeeper(spark, f"{out}/total_metrics", metrics))
     queries = {"ingest": start_ingest(messages, ingest, f"{out}/checkpoints/ingest", corrected, trigger)}
     queries["totals"] = start_totals(
-        stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals", trigger, topic_options=totals_topic
+        stream_records(spark, ingest), f"{out}/total_updates", f"{out}/checkpoints/totals", trigger, metrics, totals_topic
     )
     queries["counts"] = start_daily_counts(
         stream_records(spark, ingest), f"{out}/count_updates", f"{out}/checkpoints/counts", grace, trigger, counts_topic

@@ -55,6 +55,16 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return None
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small file, replacing one of that name."""
+    fs, path = _filesystem(spark, file)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def next_version(spark: SparkSession, path: str) -> int:
     """A version number that no write under ``path`` has used, finished or not."""
     return max(_numbered(spark, path, "version"), default=-1) + 1
@@ -138,15 +148,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, after: int = -1, schema: str | None = None) -> DataFrame:
+def batch_ids(spark: SparkSession, path: str) -> set[int]:
+    """Ids of all batch folders under ``path``, from one listing."""
+    return set(_numbered(spark, path, "batch_id"))
+
+
+def unread_batches(spark: SparkSession, path: str, known: set[int]) -> list[int]:
+    """Batch ids under ``path`` that are not ``known`` and whose write completed; known folders are not looked into."""
+    return [n for n in reversed(_numbered(spark, path, "batch_id")) if n not in known and _is_finished(spark, path, "batch_id", n)]
+
+
+def read_batches(
+    spark: SparkSession, path: str, after: int = -1, schema: str | None = None, batches: list[int] | None = None
+) -> DataFrame:
     """Rows of the finished batches written by :func:`write_batch` after batch ``after``, with their ``batch_id``.
 
     A batch being written, or rewritten after a retry, has no ``_SUCCESS``
     yet and is left out, so readers never see half a batch.  When no batch
     has finished (a stream over empty input), the result is empty with the
-    given ``schema`` of the rows (``batch_id`` is added).
+    given ``schema`` of the rows (``batch_id`` is added).  ``batches`` names
+    finished batches that the caller has looked up already.
     """
-    batches = finished_batches(spark, path, after)
+    if batches is None:
+        batches = finished_batches(spark, path, after)
     root = path.rstrip("/")
     if not batches:
         if schema is None:
@@ -174,18 +198,18 @@ def refresh_view(
     batches after it, writes the merged view as a new version, and returns
     it; the log itself is never rescanned from the start.
     """
-    newest_saved = latest_version(spark, views)
-    saved = [] if newest_saved is None else [newest_saved]
-    last = saved[-1] if saved else -1
-    fresh = read_batches(spark, updates, after=last, schema=schema).select(*keys, *values, "batch_id")
-    newest = finished_batches(spark, updates, after=last)
-    if not newest:
-        if saved:
-            return spark.read.parquet(f"{views.rstrip('/')}/version={last}").select(*keys, *values)
+    last = latest_version(spark, views)
+    saved = None if last is None else spark.read.parquet(f"{views.rstrip('/')}/version={last}")
+    # One look decides what is read and what the new version covers; a batch that finishes later waits for the next refresh.
+    batches = finished_batches(spark, updates, after=-1 if last is None else last)
+    if saved is not None and not batches:
+        return saved.select(*keys, *values)
+    fresh = read_batches(spark, updates, schema=schema, batches=batches).select(*keys, *values, "batch_id")
+    if not batches:
         return fresh.select(*keys, *values)
-    if saved:
-        fresh = spark.read.parquet(f"{views.rstrip('/')}/version={last}").unionByName(fresh)
+    if saved is not None:
+        fresh = saved.unionByName(fresh)
     merged = fresh.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
     merged = merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, "batch_id")])
-    write_version(merged, views, newest[-1])
-    return spark.read.parquet(f"{views.rstrip('/')}/version={newest[-1]}").select(*keys, *values)
+    write_version(merged, views, batches[-1])
+    return spark.read.parquet(f"{views.rstrip('/')}/version={batches[-1]}").select(*keys, *values)
