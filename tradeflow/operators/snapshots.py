@@ -40,6 +40,19 @@ def offsets_covered(updates: DataFrame, coverage: DataFrame) -> DataFrame:
     return joined.where(F.col("offset") <= F.col("covered_through")).drop("covered_through")
 
 
+def compacted(updates: DataFrame, coverage: DataFrame, keys: list[str]) -> DataFrame:
+    """An update log without the messages that a later one at or below ``covered_through`` replaces.
+
+    Messages above their partition's ``covered_through`` all stay, as do those
+    of partitions that ``coverage`` lacks.  Columns and their values are unchanged.
+    """
+    placed = updates.join(F.broadcast(coverage), "partition", "left")
+    covered = F.coalesce(F.col("offset") <= F.col("covered_through"), F.lit(False))
+    values = [name for name in updates.columns if name not in (*keys, "partition", "offset")]
+    latest = latest_by_offset(placed.where(covered), keys, values, keep_position=True)
+    return placed.where(~covered).select(*updates.columns).unionByName(latest)
+
+
 def median_offset_cut(updates: DataFrame) -> DataFrame:
     """A cut at the approximate median offset of each partition: partition, cut_offset.
 

@@ -27,6 +27,7 @@ def jobs() -> dict[str, Job]:
         "client_product_totals_corrected": feed.client_product_totals_corrected,
         "client_product_totals_from_files": files.client_product_totals_from_files,
         "client_product_totals_records": records.client_product_totals_records,
+        "compact_total_updates": updates.compact_total_updates,
         "corrected_parser_impact": statements.corrected_parser_impact,
         "counts_changelog": feed.counts_changelog,
         "counts_changelog_records": records.counts_changelog_records,
@@ -48,6 +49,7 @@ def jobs() -> dict[str, Job]:
         "observe_updates": streams.observe_updates,
         "parse_transactions": feed.parse_transactions,
         "parse_transactions_corrected": feed.parse_transactions_corrected,
+        "position_limit_alerts": streams.position_limit_alerts,
         "product_information": feed.product_information,
         "product_information_corrected": feed.product_information_corrected,
         "publish_count_updates": streams.publish_count_updates,
@@ -60,6 +62,7 @@ def jobs() -> dict[str, Job]:
         "reconcile_totals": reconcile.reconcile_totals,
         "recover_rejected_lines": statements.recover_rejected_lines,
         "redelivered_lines": feed.redelivered_lines,
+        "redelivery_impact": feed.redelivery_impact,
         "reject_summary_by_reason": feed.reject_summary_by_reason,
         "reject_summary_per_file": files.reject_summary_per_file,
         "require_valid_lines": feed.require_valid_lines,

@@ -249,6 +249,22 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.withColumn("valid", parse.reject_reason().isNull())
 
 
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client and product group with trades that were delivered more than once: its total, and the one it should have.
+
+    Messages are first counted per line, byte for byte and combined map-side,
+    so each different line is parsed once.
+    """
+    lines = topic_feed(spark, data_dir).groupBy("value").agg(F.count(F.lit(1)).alias("deliveries"))
+    amount = F.col("transactionAmount")
+    return parse.with_client_product_key(parse.parse_transactions(lines)).groupBy("key").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum(amount * F.col("deliveries")).alias("total"),
+        F.sum(amount).alias("total_once"),
+    ).where(F.col("deliveries") > F.col("trades"))
+
+
 def _feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.client_product_totals(records(spark, data_dir))
 

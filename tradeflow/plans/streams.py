@@ -12,7 +12,7 @@ from tradeflow.operators.parse import feed_from_messages, parse_transactions
 from tradeflow.session import ANY_AGE, run_dir, table_stream_source
 from tradeflow.sinks import files as sinks
 from tradeflow.sources.topic import read_topic_stream
-from tradeflow.streaming import jobs, keyed, tables
+from tradeflow.streaming import alerts, jobs, keyed, tables
 
 _POSITIONED_RECORD = ("partition", "offset", "timestamp", *RECORD_COLUMNS)
 
@@ -169,6 +169,18 @@ def merge_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read_keyed(spark, table, schema).select(*keys, *values, "partition", "offset")
 
 
+def position_limit_alerts(spark: SparkSession, data_dir: str, limit: float = 50.0) -> DataFrame:
+    """Watch the published totals and alert while a client's position in a product group is beyond ``limit``.
+
+    One row per alert, with the update that started it, the one that ended it
+    (null while it is open), the number of updates between and the largest position.
+    """
+    root = run_dir(spark, "position_limit_alerts")
+    updates = _log_stream(spark, data_dir, "total_updates", TOTAL_UPDATE)
+    jobs.run(alerts.start_limit_watch(updates, root, f"{root}/checkpoints/watch", limit))
+    return alerts.limit_alerts(spark, root)
+
+
 def report_totals(spark: SparkSession, stream: str, out: str) -> DataFrame:
     """Replace the JSON view and the CSV report of a trade stream's running totals; return both read back.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import reports, snapshots
 from tradeflow.session import read_table, report_dir, run_dir
 from tradeflow.sinks import files as sinks
+from tradeflow.streaming import tables
 
 
 def total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,14 @@ def totals_snapshot_incremental(spark: SparkSession, data_dir: str, cut: DataFra
     return refreshed.select("key", "total")
 
 
+def _coverage(updates: DataFrame, cuts: dict[int, int] | None) -> DataFrame:
+    """The last offset that counts in each partition: ``cuts``, or half the partition's greatest offset."""
+    if cuts is not None:
+        return updates.sparkSession.createDataFrame(list(cuts.items()), "partition int, covered_through bigint")
+    half = F.floor(F.max("offset") / 2).cast("bigint")
+    return updates.groupBy("partition").agg(half.alias("covered_through"))
+
+
 def totals_as_of(spark: SparkSession, data_dir: str, cuts: dict[int, int] | None = None) -> DataFrame:
     """The total of every key as of an earlier position in the log, to reproduce a past report exactly.
 
@@ -70,12 +79,28 @@ def totals_as_of(spark: SparkSession, data_dir: str, cuts: dict[int, int] | None
     cut at half its greatest offset.  Later messages never change the result.
     """
     updates = total_updates(spark, data_dir)
-    if cuts is None:
-        half = F.floor(F.max("offset") / 2).cast("bigint")
-        coverage = updates.groupBy("partition").agg(half.alias("covered_through"))
-    else:
-        coverage = spark.createDataFrame(list(cuts.items()), "partition int, covered_through bigint")
-    return snapshots.latest_by_offset(snapshots.offsets_covered(updates, coverage), ["key"], ["total"])
+    return snapshots.latest_by_offset(snapshots.offsets_covered(updates, _coverage(updates, cuts)), ["key"], ["total"])
+
+
+def compact_log(updates: DataFrame, log: str, cuts: dict[int, int] | None = None) -> DataFrame:
+    """Store a totals update log without its superseded messages as the newest version under ``log``; return it.
+
+    Of the messages at or below their partition's cut (``cuts``, by default
+    half its greatest offset) only each key's last one stays.  ``updates`` may
+    be the version stored there so far: readers
+    (:func:`tradeflow.streaming.tables.read_current_version`) keep getting it
+    until the new one is complete, also if the run fails.
+    """
+    spark = updates.sparkSession
+    version = tables.next_version(spark, log)
+    tables.write_version(snapshots.compacted(updates, _coverage(updates, cuts), ["key"]), log, version)
+    return spark.read.schema(updates.schema).parquet(f"{log}/version={version}")
+
+
+def compact_total_updates(spark: SparkSession, data_dir: str, cuts: dict[int, int] | None = None) -> DataFrame:
+    """Shrink the totals update log; current totals, and reports as of a position above the cuts, stay the same."""
+    log = compact_log(total_updates(spark, data_dir), f"{run_dir(spark, 'compact_total_updates')}/log", cuts)
+    return log.select("topic", "partition", "offset", "timestamp", "key", "total")
 
 
 def hourly_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
