@@ -6,8 +6,9 @@ depends on content alone, so a passage of fifty words has a kept suffix at the
 same place wherever it occurs, with at least thirty of its words to the right.
 Suffixes that agree in thirty words are neighbours in suffix order; each is
 matched with the first of its neighbours, and the match is extended word by
-word to the left and right over the texts themselves.  Suffixes that may share
-more with each other than with the first are grouped again by longer contexts.
+word to the left and right over the texts themselves.  Where such a match ends
+less than a passage away, suffixes may share a passage with each other that the
+first lacks; they are grouped again by the words up to the one that it lacks.
 
 Of all texts with a passage the shortest one keeps it.  So what a very common
 passage sends to its many partners is always the smallest text that has it.
@@ -33,6 +34,8 @@ WINDOW = PASSAGE - CONTEXT
 _PLACES = np.random.default_rng(65_537).integers(1, 2**63, size=CONTEXT, dtype=np.uint64) | np.uint64(1)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _NO_ID = 2**63 - 1
+#: Passages have the first five columns, suffixes with a longer context the others too.
+_FOUND = ["text_key", "start", "length", "other_key", "other_start", "key", "n_words", "before", "after"]
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,12 +107,13 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Passages, and for every suffix the keys by which it may still match others of its neighbours.
+    """Passages, and the longer contexts by which suffixes may still match others of their neighbours.
 
-    Where a passage that two suffixes share goes on beyond their matches with the
-    first of their neighbours, both matches end at the same place and before the
-    same word, to the left or to the right.  Each suffix gets a key for either
-    side, however long its own match was.
+    Take fifty words that two suffixes share, and that hold their context.  If the
+    first of their neighbours lacks some of them, both matches with it end before
+    the same word, to the left or to the right.  So both get the context up to
+    that word as a key.  Contexts longer than fifty words are never needed, which
+    bounds the keys of a suffix and the number of rounds.
     """
     for batch in in_turn(batches):
         rows = []
@@ -121,14 +125,13 @@ def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if end <= place:
                     start, end = matches[shift] = extend(text, other, place, shift)
                     if end - start >= PASSAGE:
-                        rows.append((row.text_key, start, end - start, row.other_key, start - shift, None, None))
-                for side, reach, word in (("left", place - start, start - 1), ("right", end - place, end)):
-                    if 0 <= word < len(text):
-                        key = xxhash.xxh3_64_intdigest(f"{hit['key']} {side} {reach} {text[word]}") - 2**63
-                        rows.append((row.text_key, place, 0, row.other_key, 0, key, len(text)))
-        yield pd.DataFrame(rows, columns=["text_key", "start", "length", "other_key", "other_start", "key", "n_words"]).astype(
-            {"key": "Int64", "n_words": "Int64"}
-        )
+                        rows.append((row.text_key, start, end - start, row.other_key, start - shift, None, None, None, None))
+                low, high = place - hit["before"], place + hit["after"]
+                for first, last in ((start - 1, high), (low, end + 1)):
+                    if 0 <= first and last <= len(text) and last - first <= PASSAGE:
+                        key = xxhash.xxh3_64_intdigest(text[first:last].tobytes(), seed=place - first) - 2**63
+                        rows.append((row.text_key, place, 0, row.other_key, 0, key, len(text), place - first, last - place))
+        yield pd.DataFrame(rows, columns=_FOUND).astype(dict.fromkeys(_FOUND[5:], "Int64"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,7 +155,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     suffixes = work.write(
         "suffixes",
         distinct.select("text_key", "n_words", F.explode(F.arrays_zip("places", "keys")).alias("s")).select(
-            F.col("s.keys").alias("key"), "n_words", "text_key", F.col("s.places").alias("place")
+            F.col("s.keys").alias("key"), "n_words", "text_key", F.col("s.places").alias("place"), F.lit(0).alias("before"), F.lit(CONTEXT).alias("after")
         ),
     )
     place, passages, texts_found, turn = F.struct("n_words", "text_key", "place"), None, None, 0
@@ -162,7 +165,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             suffixes.join(neighbours, "key")
             .where(place != F.col("first"))
             .groupBy("text_key", F.col("first.text_key").alias("other_key"))
-            .agg(F.collect_list(F.struct("key", "place", F.col("first.place").alias("other_place"))).alias("hits"))
+            .agg(F.collect_list(F.struct("place", "before", "after", F.col("first.place").alias("other_place"))).alias("hits"))
         )
         hits = work.write(f"hits_{turn}", hits)
         if turn and hits.isEmpty():
@@ -180,12 +183,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             f"found_{turn}",
             hits.join(needed, "text_key")
             .join(needed.select(F.col("text_key").alias("other_key"), F.col("text").alias("other_text")), "other_key")
-            .mapInPandas(_extended, "text_key long, start int, length int, other_key long, other_start int, key long, n_words int"),
+            .mapInPandas(_extended, "text_key long, start int, length int, other_key long, other_start int, key long, n_words int, before int, after int"),
         )
         work.drop(f"hits_{turn}", "suffixes")
-        new = found.where("key is null").drop("key", "n_words")
+        new = found.where("key is null").drop(*_FOUND[5:])
         passages = new if passages is None else passages.union(new)
-        suffixes = found.where("key is not null").select("key", "n_words", "text_key", F.col("start").alias("place")).distinct()
+        suffixes = found.where("key is not null").select("key", "n_words", "text_key", F.col("start").alias("place"), "before", "after").distinct()
         turn += 1
     work.drop("texts")
     names = firsts.select(F.col("text_key").alias("other_key"), F.col("id").alias("first_id"))
