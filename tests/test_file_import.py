@@ -41,3 +41,26 @@ def test_each_file_counts_once_even_after_a_stop(spark, lines, tmp_path, monkeyp
     assert changes(spark, out) == [("a", 2, "5208_FU", 2, 2.0, 42.0), ("c", 1, "5208_FU", 1, 40.0, 40.0)]
     published = read_published(spark, f"{out}/topic")
     assert sorted((r.file_name, r.line_number) for r in published.collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_a_list_of_files_moves_the_totals_like_single_imports_in_the_same_jobs(spark, lines, tmp_path):
+    def imported(names, out):
+        spark.sparkContext.setJobGroup(out, "counted for the test")
+        files = spark.createDataFrame([(name, place) for place, name in enumerate(names)], "file_name string, place int")
+        file_import.import_files(spark, lines_of(names), files, out)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(out))
+
+    def lines_of(names):
+        # Made-up files with one trade each, next to those of the fixture.
+        rows = [(name, 1, edit(quantity_long="0000000005"), None) for name in names if name not in "abc"]
+        return lines.unionByName(spark.createDataFrame(rows, lines.schema)) if rows else lines
+
+    few, many = str(tmp_path / "few"), str(tmp_path / "many")
+    jobs = imported(["c", "b", "a"], few)
+    assert changes(spark, few) == [("a", 3, "5208_FU", 2, 2.0, 42.0), ("c", 1, "5208_FU", 1, 40.0, 40.0)]
+    topic = read_published(spark, f"{few}/topic").groupBy("partition", "file_name").agg({"offset": "min"}).orderBy("partition", "min(offset)")
+    names = [(r.partition, r.file_name) for r in topic.collect()]
+    assert names == sorted(names, key=lambda r: (r[0], "cba".index(r[1])))
+    assert imported(["c", "b", "a", *(f"more {i:02}" for i in range(20))], many) < 2 * jobs
+    assert max(r[5] for r in changes(spark, many)) == 142.0

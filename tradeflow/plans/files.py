@@ -69,7 +69,6 @@ def text_files_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every file on its own, the latest first; return how each import moved the totals."""
     out, lines = run_dir(spark, "import_files_by_name"), read_table(spark, data_dir, "feed_lines")
-    files = lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
-    for row in files.orderBy(F.desc("file_time"), "file_name").toLocalIterator():
-        file_import.import_file(spark, lines, row["file_name"], out)
+    latest_first = (-F.unix_micros(F.min("file_time"))).alias("place")
+    file_import.import_files(spark, lines, lines.groupBy("file_name").agg(latest_first), out)
     return file_import.read_changes(spark, out)

@@ -45,18 +45,18 @@ def read_positions(spark: SparkSession, topic: str, before: int | None = None) -
     return versions[-1], spark.read.schema(_POSITIONS).parquet(f"{topic}/positions/version={versions[-1]}")
 
 
-def plan_files(lines: DataFrame, positions: DataFrame, partitions: int) -> DataFrame:
+def plan_files(lines: DataFrame, positions: DataFrame, partitions: int, place: str = "file_time") -> DataFrame:
     """One row per file with unpublished lines: its partition, first new line, line count and first offset.
 
     ``lines`` holds file_name, line_number (1-based, consecutive in a file)
     and file_time.  Files keep the partition they were given before; new
     files are spread by a hash of their name.  Within a partition, files are
-    placed in order of (file_time, file_name) after the partition's last
-    published offset.
+    placed in order of (``place``, file_name) after the partition's last
+    published offset; ``place`` names a column of ``lines``.
     """
     known = positions.select("file_name", "topic_partition", "last_line")
     fresh = (
-        lines.select("file_name", "line_number", "file_time")
+        lines.select("file_name", "line_number", F.col(place).alias("place"))
         .join(known, "file_name", "left")
         .where(F.col("line_number") > F.coalesce(F.col("last_line"), F.lit(0)))
         .withColumn(
@@ -67,12 +67,12 @@ def plan_files(lines: DataFrame, positions: DataFrame, partitions: int) -> DataF
     per_file = fresh.groupBy("file_name", "topic_partition").agg(
         F.count(F.lit(1)).alias("new_lines"),
         F.min("line_number").alias("first_line"),
-        F.min("file_time").alias("file_time"),
+        F.min("place").alias("place"),
     )
     ends = positions.groupBy("topic_partition").agg((F.max("last_offset") + 1).alias("next_offset"))
     earlier = (
         Window.partitionBy("topic_partition")
-        .orderBy("file_time", "file_name")
+        .orderBy("place", "file_name")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
@@ -112,8 +112,10 @@ def advanced_positions(positions: DataFrame, plan: DataFrame) -> DataFrame:
     return kept.unionByName(advanced)
 
 
-def import_lines(spark: SparkSession, lines: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS) -> int:
-    """Publish the lines not yet published to the topic folder; return the run number.
+def import_lines(
+    spark: SparkSession, lines: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS, place: str = "file_time"
+) -> int:
+    """Publish the lines not yet published to the topic folder, files in order of ``place``; return the run number.
 
     The run's plan (one row per file) is written first, so the messages and
     the new read positions come from the same lines even if more lines
@@ -126,7 +128,7 @@ def import_lines(spark: SparkSession, lines: DataFrame, topic: str, partitions:
     run = last_run + 1
     plan_path, messages_path = f"{topic}/plans/run={run}", f"{topic}/messages/run={run}"
     if not is_finished(spark, plan_path):
-        _write_once(plan_files(lines, positions, partitions), f"{topic}/unfinished", plan_path)
+        _write_once(plan_files(lines, positions, partitions, place), f"{topic}/unfinished", plan_path)
     plan = spark.read.parquet(plan_path)
     if not is_finished(spark, messages_path):
         published = planned_messages(lines, plan).select(
