@@ -20,6 +20,12 @@ BATCH_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Plans here show how tables are scanned, not copies that other tests have cached."""
+    spark.catalog.clearCache()
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
