@@ -150,3 +150,17 @@ def test_nearest_neighbours(spark, monkeypatch):
     assert len(got) == 300 and hits >= 0.9 * 300
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 120 and r.score == pytest.approx(vectors[100] @ vectors[100])][:3] == [100, 101, 102]
     assert curves.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_queries_meet_few_blocks_of_a_large_table():
+    for total in (50_000, 200_000, 600_000):
+        blocks, near = curves.cut(total, 0.1)
+        assert near / blocks >= 0.099 and 2 * near + 1 <= 7 and total / blocks <= curves.MOST_ROWS
+    assert curves.cut(1_500, 0.1) == (1, 0)
+
+
+def test_enough_leaves_few_scores_to_sort():
+    scores = np.random.default_rng(5).normal(size=(50, 3_000))
+    reached = (scores >= curves.enough(scores, 20)[:, None]).sum(axis=1)
+    assert reached.min() >= 20 and reached.max() <= 60
+    assert (curves.enough(scores[:, :15], 20) == -np.inf).all()

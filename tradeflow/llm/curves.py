@@ -17,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 from pyspark.sql.window import Window
 
 from tradeflow.llm.workspace import Workspace
 
 AXES, BITS = 12, 5
-BLOCK_ROWS = 2048
+#: A curve is cut into this many blocks, or fewer or more to keep their rows between the two bounds.
+#: Queries meet whole blocks, so their copies grow with the number of blocks.
+BLOCKS = 20
+BLOCK_ROWS, MOST_ROWS = 2048, 32768
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -64,42 +67,49 @@ def _keys(curves: int, size: int, spread: float, seed: int):
         for batch in batches:
             if len(batch) == 0:
                 continue
-            vectors = np.stack(batch["vector"].to_numpy()).astype(np.float64)
+            vectors, found = np.stack(batch["vector"].to_numpy()).astype(np.float64), []
             for curve in range(curves):
                 grid = (vectors @ planes[curve] / (6 * spread) + 0.5) * half + shifts[curve]
-                cells = np.clip(grid, 0, 2 * half - 1).astype(np.int64)
-                yield batch.assign(curve=curve, key=hilbert_keys(cells))
+                found.append(hilbert_keys(np.clip(grid, 0, 2 * half - 1).astype(np.int64)))
+            yield batch.assign(keys=list(np.stack(found, axis=1)))
 
     return keys
 
 
-def _ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the rows of each curve within a sorted partition."""
-    part, seen = TaskContext.get().partitionId(), {}
-    for batch in batches:
-        place = batch.groupby("curve").cumcount() + batch["curve"].map(lambda curve: seen.get(curve, 0))
-        for curve, count in batch["curve"].value_counts().items():
-            seen[curve] = seen.get(curve, 0) + int(count)
-        yield batch.drop(columns="key").assign(part=part, place=place.astype("int64"))
+def enough(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row of scores, one that at least ``k`` of them reach and few more do."""
+    best = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k))), axis=1)
+    return np.partition(best, -k, axis=1)[:, -k] if best.shape[1] > k else np.full(len(scores), -np.inf, scores.dtype)
+
+
+def cut(total: int, reach: float) -> tuple[int, int]:
+    """The number of blocks of a curve with ``total`` rows, and how many a query meets to each side of its own."""
+    blocks = -(-total // min(max(BLOCK_ROWS, -(-total // BLOCKS)), MOST_ROWS))
+    return blocks, -(-int(reach * total) // -(-total // blocks)) if blocks > 1 else 0
 
 
 def _nearest(k: int):
     def nearest(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(rows):
             rows = rows.sort_values("vec_id")
             ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.float64)
+            # Single precision finds all that may be near; exact sums of those decide.
+            scaled = (vectors / np.sqrt((vectors * vectors).sum(axis=1).max())).astype(np.float32)
+            doubt = vectors.shape[1] * 2.0**-21
             for start in range(0, len(queries), 256):
                 part = queries.iloc[start : start + 256]
-                wanted = np.stack(part["vector"].to_numpy()).astype(np.float64)
-                # Rounded, so that equal vectors tie and the smaller id comes first; the result holds exact sums.
-                scores = np.round(wanted @ vectors.T, 12)
-                scores[part["vec_id"].to_numpy()[:, None] == ids[None]] = -np.inf
-                for query, vector, row in zip(part["vec_id"], wanted, scores, strict=True):
-                    best = np.argsort(-row, kind="stable")[:k]
-                    best = best[row[best] > -np.inf]
-                    found.append((query, (vectors[best] * vector).sum(axis=1), ids[best]))
-        return pd.DataFrame(found, columns=["query_id", "scores", "ids"])
+                asking, wanted = part["vec_id"].to_numpy(), np.stack(part["vector"].to_numpy()).astype(np.float64)
+                scores = (wanted / np.sqrt((wanted * wanted).sum(axis=1, keepdims=True))).astype(np.float32) @ scaled.T
+                for row, first, last in zip(scores, np.searchsorted(ids, asking), np.searchsorted(ids, asking, "right"), strict=True):
+                    row[first:last] = -np.inf
+                for query, vector, row, bound in zip(asking, wanted, scores, enough(scores, k) - doubt, strict=True):
+                    near = np.flatnonzero(row >= bound)
+                    near = near[row[near] > -np.inf]
+                    exact = (vectors[near] * vector).sum(axis=1)
+                    best = np.lexsort((ids[near], -exact))[:k]
+                    found.append((np.full(len(best), query), ids[near[best]], exact[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     return nearest
 
@@ -117,15 +127,17 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "nearest")
+    single = all(rows.schema["embedding"].dataType in (ArrayType(FloatType()), ArrayType(FloatType(), False)) for rows in (vectors, queries))
+    kind = "array<float>" if single else "array<double>"
 
     def usable(rows: DataFrame) -> DataFrame:
         finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is greater than infinity
-        rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
         return rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
 
     known = usable(vectors)
     usual = known.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.avg(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square")
+        F.count("*").alias("n"), F.avg(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)).alias("square")
     ).orderBy(F.desc("n"), "size").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -136,17 +148,19 @@ def nearest_neighbours(
     rows = searched.withColumn("asks", F.lit(False)).union(asked)
     keys = _keys(curves, size, float((usual["square"] / size) ** 0.5), seed)
     placed = (
-        rows.mapInPandas(keys, "curve int, key long, vec_id long, vector array<double>, asks boolean")
+        rows.mapInPandas(keys, f"vec_id long, vector {kind}, asks boolean, keys array<long>")
+        .select("vec_id", "vector", "asks", F.posexplode("keys").alias("curve", "key"))
         .repartitionByRange("curve", "key", "vec_id")
         .sortWithinPartitions("curve", "key", "vec_id")
-        .mapInPandas(_ranked, "curve int, vec_id long, vector array<double>, asks boolean, part int, place long")
+        .select("curve", "vec_id", "vector", "asks", F.monotonically_increasing_id().alias("place"))
     )
-    placed = work.write("placed", placed)
+    # Places go up by one within a partition, whose number is in the bits above.
+    placed = work.write("placed", placed).withColumn("part", F.shiftright("place", 33))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("curve").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = placed.groupBy("curve", "part").agg(F.count("*").alias("n")).select("curve", "part", before.alias("before"))
+    parts = placed.groupBy("curve", "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    parts = parts.select("curve", "part", (before - F.col("first")).alias("before"))
     total = placed.where("curve = 0").count()
-    blocks = -(-total // BLOCK_ROWS)
-    near = -(-int(reach * total) // BLOCK_ROWS) if blocks > 1 else 0
+    blocks, near = cut(total, reach)
     placed = placed.join(parts, ["curve", "part"]).select(
         "curve", "vec_id", "vector", "asks", F.floor((F.col("before") + F.col("place")) * blocks / total).alias("block")
     )
@@ -156,13 +170,11 @@ def nearest_neighbours(
     found = (
         asking.groupBy("curve", "block")
         .cogroup(searched.groupBy("curve", "block"))
-        .applyInPandas(_nearest(k), "query_id long, scores array<double>, ids array<long>")
-    )
-    pairs = F.transform(F.arrays_zip("scores", "ids"), lambda p: F.struct((-p["scores"]).alias("less"), p["ids"].alias("vec_id")))
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).cast("int").alias("rank"), "hit.vec_id", (-F.col("hit.less")).alias("score")
+        .applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
     )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = found.repartition("query_id").distinct().withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark, sf_dir: str) -> DataFrame:
