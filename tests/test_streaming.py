@@ -150,6 +150,24 @@ def test_incremental_file_ingest_reads_each_file_once(spark, tmp_path):
     assert rejects == [("one.txt", 1, "length"), ("one.txt", 3, "length")]
 
 
+def test_many_new_files_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatch):
+    landing, ingest, ckpt = tmp_path / "incoming", str(tmp_path / "ingest"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    few, queries, run = 2 * spark.sparkContext.defaultParallelism, [], jobs.run
+    monkeypatch.setattr(jobs, "run", lambda query: (queries.append(str(query.runId)), run(query)))
+    # Made-up trade files for the test, more than are looked up without any task.
+    names = [f"{i:03d}.txt" for i in range(few + 40)]
+    for name in names:
+        (landing / name).write_text(f"{SAMPLE_LINE}\n")
+    for _ in range(2):
+        jobs.ingest_files_once(spark, str(landing), ingest, ckpt)
+    assert sorted(os.path.basename(r.file_name) for r in jobs.read_file_records(spark, ingest).collect()) == names
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for q in queries for job in tracker.getJobIdsForGroup(q) for s in tracker.getJobInfo(job).stageIds]
+    lookups = [stage.numTasks for stage in stages if stage]
+    assert lookups and max(lookups) <= few
+
+
 def test_views_read_finished_batches_and_refresh_incrementally(spark, tmp_path):
     updates, views = str(tmp_path / "updates"), str(tmp_path / "views")
     # Made-up update batches for the test.

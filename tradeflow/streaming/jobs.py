@@ -32,7 +32,7 @@ from tradeflow.operators import parse
 from tradeflow.operators.snapshots import latest_by_offset
 from tradeflow.sinks.files import publish_to_topic
 from tradeflow.session import ANY_AGE
-from tradeflow.sources.files import number_lines, with_row_ids
+from tradeflow.sources.files import number_lines, read_text_files_stream, with_row_ids
 from tradeflow.streaming import tables
 from tradeflow.streaming.observe import MetricsKeeper, observe_updates, stored_metrics
 
@@ -40,6 +40,8 @@ RECORD_OUTCOME = "record"
 DEAD_LETTER_OUTCOME = "dead_letter"
 REJECT_OUTCOME = "reject"
 AVAILABLE_NOW = {"availableNow": True}
+#: The most tasks in which Spark looks up the files of a batch; by default nearly every file has its own.
+LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _RECORD_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD.fields)
 
@@ -376,6 +378,20 @@ def start_file_ingest(
     return _trigger(writer.foreachBatch(write), trigger).start()
 
 
+def ingest_files_once(spark: SparkSession, folder: str, out: str, checkpoint: str, corrected: bool = False) -> None:
+    """Ingest the text files of a folder that no earlier run read, then stop (see :func:`start_file_ingest`).
+
+    Each task looks up many of the new files, so the time for that does not
+    grow by a task for every file.
+    """
+    tasks = spark.conf.get(LOOKUP_TASKS)
+    spark.conf.set(LOOKUP_TASKS, min(int(tasks), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        run(start_file_ingest(read_text_files_stream(spark, folder), out, checkpoint, corrected))
+    finally:
+        spark.conf.set(LOOKUP_TASKS, tasks)
+
+
 def read_file_records(spark: SparkSession, ingest: str) -> DataFrame:
     """The records of a file ingest table, keyed by file name and line number."""
     table = tables.read_batches(spark, ingest, schema=FILE_INGEST_ROWS)
