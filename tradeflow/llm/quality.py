@@ -96,7 +96,7 @@ def train(x: np.ndarray, y: np.ndarray, rounds: int = 30, rate: float = 0.05, de
     past = [1e-6, np.full_like(model.weights, 1e-6), np.full_like(model.factors, 1e-6)]
     for _ in range(rounds):
         for rows in np.array_split(random.permutation(len(y)), max(1, len(y) // 128)):
-            batch = x[rows]
+            batch = x[rows].astype(np.float32)
             error = ((model.scores(batch) - y[rows]) / len(rows)).astype(np.float32)
             steps = [
                 float(error.sum()),
@@ -141,8 +141,8 @@ def fit(
                 yield pd.DataFrame({"label": part["label"], "place": part["place"], "x": [row.tobytes() for row in x.astype(np.float16)]})
 
     rows = found.mapInPandas(prepare, "label int, place long, x binary").toPandas().sort_values(["place", "label", "x"]).head(most_rows)
-    x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(len(rows), WIDTH).astype(np.float32)
-    return train(x, rows["label"].to_numpy(np.float32))
+    y, x = rows["label"].to_numpy(np.float32), np.frombuffer(b"".join(rows.pop("x")), np.float16)
+    return train(x.reshape(len(y), WIDTH), y)
 
 
 def quality_score(model: FactorisationMachine, text: Column, metadata: tuple[str, ...] = ()) -> Column:
